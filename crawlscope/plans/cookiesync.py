@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crawlscope.functions.urls import request_domain
-from crawlscope.operators import cookiesync as cs, tokens as tk
+from crawlscope.operators import cookiesync as cs, graph, tokens as tk
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, TOP_RANK, Snapshot, request_snapshot as select_requests
 from crawlscope.plans.common import pages, requests, rules
 from crawlscope.session import new_work_path
@@ -134,3 +134,20 @@ def approx_sync_tokens_by_domain(spark: SparkSession, data_dir: str, rsd: float
     return (t.groupBy("third_party_domain")
             .agg(F.approx_count_distinct("token_value", rsd).alias("distinct_values"),
                  F.count(F.lit(1)).alias("tokens")))
+
+
+def sync_domain_components(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Groups of domains linked by shared identifiers across all publishers."""
+    pairs = cs.sync_domain_pairs(token_matches(spark, data_dir, snap))
+    comp = graph.connected_components(pairs, "domain_a", "domain_b")
+    return comp.select(F.col("node").alias("domain"), "component", "size")
+
+
+def sync_hops_from_publisher(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Per publisher: sharing steps from its first-party hosts to each domain."""
+    r = rules(spark, data_dir)
+    matches = cs.token_matches(materialise_tokenized(spark, data_dir, snap))
+    edges = cs.sync_edges(matches)
+    start = cs.start_domains(matches, r).select("publisher", F.col("domain").alias("node"))
+    hops = graph.hops_from_start(edges, start, "publisher")
+    return hops.select("publisher", F.col("node").alias("domain"), "hops")
