@@ -19,6 +19,8 @@ from crawlscope.functions.urls import is_ipv4
 from crawlscope.operators.joins import broadcast_if_small
 
 EXACT, WILDCARD, EXCEPTION = 0, 1, 2
+# Rule facts held on the driver at most (the public list has about ten thousand).
+MAX_LOCAL_RULES = 200_000
 
 
 @dataclass
@@ -48,9 +50,19 @@ class SuffixRules:
                       F.max((F.col("kind") == WILDCARD).cast("int")).cast("boolean").alias("wild"),
                       F.max((F.col("kind") == EXCEPTION).cast("int")).cast("boolean").alias("exc"),
                       F.max("labels").alias("labels")))
-        depth_row = facts.agg(F.max("labels")).first()
-        depth = int(depth_row[0] or 0)
-        facts = broadcast_if_small(facts.drop("labels"))
+        # The rule list is small and fixed (it does not grow with the crawl). Behind a
+        # row-count check it is held as a local relation, so every broadcast of it is
+        # built on the driver without a job; a larger list stays distributed.
+        bounded = facts.limit(MAX_LOCAL_RULES + 1).collect()
+        if len(bounded) <= MAX_LOCAL_RULES:
+            depth = max([r["labels"] for r in bounded], default=0)
+            facts = facts.sparkSession.createDataFrame(
+                [(r["key"], r["exact"], r["wild"], r["exc"]) for r in bounded] or None,
+                "key string, exact boolean, wild boolean, exc boolean")
+            facts = F.broadcast(facts)
+        else:
+            depth = int(facts.agg(F.max("labels")).first()[0] or 0)
+            facts = broadcast_if_small(facts.drop("labels"))
         return cls(facts=facts, depth=depth)
 
 

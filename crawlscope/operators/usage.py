@@ -19,10 +19,13 @@ ARA_PREFIX = "attribution-reporting-register-source"
 
 
 def _dedup_entries(m: Column) -> Column:
-    """Map entries with repeated keys reduced to the last occurrence (JSON.parse semantics)."""
+    """Map entries with repeated keys reduced to the last occurrence (JSON.parse semantics).
+    The pairwise check runs only for the rare objects that repeat a key."""
     entries = F.map_entries(m)
-    return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
-                                                     lambda x: x["key"] == e["key"]))
+    keys = F.map_keys(m)
+    dedup = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                      lambda x: x["key"] == e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(dedup)
 
 
 def _as_array(v: Column) -> Column:
