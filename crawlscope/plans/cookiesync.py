@@ -151,3 +151,15 @@ def sync_hops_from_publisher(spark: SparkSession, data_dir: str, snap: Snapshot
     start = cs.start_domains(matches, r).select("publisher", F.col("domain").alias("node"))
     hops = graph.hops_from_start(edges, start, "publisher")
     return hops.select("publisher", F.col("node").alias("domain"), "hops")
+
+
+def sync_chains(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                top_rank: int = TOP_RANK) -> DataFrame:
+    """Per page visit on a top publisher: the domains an identifier value passes
+    through, in the order the requests carrying it were made."""
+    r = rules(spark, data_dir)
+    reqs = select_requests(requests(spark, data_dir), snap)
+    top = tk.top_publisher_requests(reqs, pages(spark, data_dir), r, snap, top_rank)
+    top = top.withColumn("third_party_domain", request_domain("url"))
+    sightings = tk.tokens_of(top, keep=["publisher", "page", "crawled_at", "third_party_domain"])
+    return cs.sync_chains(sightings)
