@@ -11,7 +11,7 @@ from crawlscope.functions.hints import ACCEPT_CH_PREFIX, canonical_hint, hint_pa
 from crawlscope.functions.metrics import metrics_ok, parse_metrics, usage_map, usage_text, wellknown_flag, \
     RELATED_WEBSITE_SET, ATTESTATIONS
 from crawlscope.functions.urls import host_of_url
-from crawlscope.operators import adoption, usage as usage_ops, wellknown as wk
+from crawlscope.operators import adoption, clusters, usage as usage_ops, wellknown as wk
 from crawlscope.operators.domains import registrable_domains_of_hosts
 from crawlscope.operators.joins import broadcast_if_small
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, Snapshot, page_snapshot as select_pages
@@ -190,3 +190,9 @@ def metrics_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(usage_n > 0, 1)).alias("with_usage"),
                  F.count(F.when(wk_any, 1)).alias("with_wellknown"),
                  F.count(F.when(F.col("rank").isNull(), 1)).alias("null_rank")))
+
+
+def third_party_clusters(spark: SparkSession, data_dir: str, k: int = clusters.DEFAULT_CLUSTERS,
+                         snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Third parties grouped into k behaviour clusters by their feature-use profiles."""
+    return clusters.cluster_third_parties(privacy_features(spark, data_dir, snap), k=k)
