@@ -8,11 +8,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """DuckDB SQL stating the result of job ``name``, if the library ships one."""
     f = resources.files(__package__).joinpath(f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
