@@ -59,6 +59,29 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, sf0001):
     assert len(first) == n_keys and all(pid >= 10 ** 12 for pid, _ in first)
 
 
+def test_upsert_job_equals_any_split_of_the_batch(spark, sf0001):
+    got = crawl.crawl_pages_upsert(spark, sf0001, table_path=f"{fresh('upsert-job')}/t")
+    got_rows = sorted(tuple(r) for r in got.select("date", "client", "page", "page_id").collect())
+    pages = spark.read.parquet(os.path.join(sf0001, "crawl_pages.parquet"))
+    # Merged in three batches cut by crawl time: later crawls first, then the earliest.
+    cut = pages.selectExpr("percentile_approx(crawled_at, array(0.3, 0.6))").first()[0]
+    table = f"{fresh('upsert-split')}/t"
+    for cond in (F.col("crawled_at") >= cut[1],
+                 (F.col("crawled_at") >= cut[0]) & (F.col("crawled_at") < cut[1]),
+                 F.col("crawled_at") < cut[0]):
+        crawl.upsert_pages(spark, table, pages.where(cond))
+    split_rows = sorted(tuple(r) for r in spark.read.parquet(table).select("date", "client", "page", "page_id")
+                        .collect())
+    assert got_rows == split_rows
+    # Brute force: latest crawl per key, ties to the greatest page id.
+    best = {}
+    for r in pages.select("date", "client", "page", "page_id", "crawled_at").collect():
+        k = (r.date, r.client, r.page)
+        if k not in best or (r.crawled_at, r.page_id) > best[k]:
+            best[k] = (r.crawled_at, r.page_id)
+    assert got_rows == sorted(k + (v[1],) for k, v in best.items())
+
+
 def test_history_merge_replaces_only_reprocessed_snapshots(spark, sf001):
     path = f"{fresh('history')}/h"
     out = crawl.adoption_history_merge(spark, sf001, history_path=path)
