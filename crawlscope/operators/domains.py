@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crawlscope.functions.urls import is_ipv4
@@ -21,6 +22,7 @@ from crawlscope.operators.joins import broadcast_if_small
 EXACT, WILDCARD, EXCEPTION = 0, 1, 2
 # Rule facts held on the driver at most (the public list has about ten thousand).
 MAX_LOCAL_RULES = 200_000
+FACT_COLUMNS = ["key", "exact", "wild", "exc"]
 
 
 @dataclass
@@ -56,10 +58,10 @@ class SuffixRules:
         bounded = facts.limit(MAX_LOCAL_RULES + 1).collect()
         if len(bounded) <= MAX_LOCAL_RULES:
             depth = max([r["labels"] for r in bounded], default=0)
-            facts = facts.sparkSession.createDataFrame(
-                [(r["key"], r["exact"], r["wild"], r["exc"]) for r in bounded] or None,
-                "key string, exact boolean, wild boolean, exc boolean")
-            facts = F.broadcast(facts)
+            local = pa.table({c: [r[c] for r in bounded] for c in FACT_COLUMNS},
+                             schema=pa.schema([("key", pa.string()), ("exact", pa.bool_()),
+                                               ("wild", pa.bool_()), ("exc", pa.bool_())]))
+            facts = F.broadcast(facts.sparkSession.createDataFrame(local))
         else:
             depth = int(facts.agg(F.max("labels")).first()[0] or 0)
             facts = broadcast_if_small(facts.drop("labels"))
