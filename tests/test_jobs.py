@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.operators import adoption, cookiesync as cs, graph, health, usage as U
 from crawlscope.operators.domains import SuffixRules
-from crawlscope.plans import cookiesync, crawl, sandbox
+from crawlscope.plans import attribution, cookiesync, crawl, sandbox
 from crawlscope.sources.schemas import PAGES
 
 RULES = [("test", 0, "icann"), ("co.test", 0, "icann")]
@@ -178,8 +178,11 @@ def _plan(df):
 
 
 def test_plans_stay_in_the_jvm_and_pair_nothing(spark, sf001):
-    jobs = [sandbox.adoption_by_publisher, sandbox.wellknown_candidates, sandbox.registrable_domain,
-            cookiesync.top_publisher_requests, crawl.third_party_requests]
+    jobs = [sandbox.adoption_by_publisher, sandbox.adoption_by_third_party, sandbox.wellknown_candidates,
+            sandbox.registrable_domain, sandbox.feature_cooccurrence, sandbox.client_hint_usage,
+            attribution.ara_destinations_by_third_party, attribution.ara_third_parties_by_destination,
+            cookiesync.top_publisher_requests, cookiesync.sync_chains, cookiesync.token_header_names,
+            cookiesync.approx_sync_tokens_by_domain, crawl.third_party_requests, crawl.first_party_share]
     for job in jobs:
         plan = _plan(job(spark, sf001))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
