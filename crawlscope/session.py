@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     # Streaming de-duplication keeps every key it has seen (request ids, feature
     # triples): RocksDB holds that state on local disk, spread over the shuffle
@@ -26,9 +28,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per scan split and per shuffle partition: large enough that a
+# 100 TB crawl runs in a few hundred thousand tasks, small enough that one
+# partition's aggregation and sort fit in an executor's memory share.
+PARTITION_BYTES = 256 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``: one per
+    ``partition_bytes`` of input, within [200, 200 000]. AQE then coalesces the
+    partitions a selective job leaves small."""
+    wanted = -(-max(int(input_bytes), 0) // partition_bytes)
+    return max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, wanted))
+
+
 def build_session(master: str | None = None, app_name: str = "crawlscope",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a SparkSession with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a SparkSession with the recommended settings.
+
+    ``shuffle_partitions`` sets the shuffle width directly; otherwise, given the
+    size of the input tables, ``input_bytes`` sizes it (:func:`shuffle_partitions_for`).
+    """
+    if shuffle_partitions is None and input_bytes is not None:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -171,3 +171,11 @@ def test_epsilon_values(spark):
     assert got[:4] == [14.0, 1000.0, -0.25, float("inf")]
     assert got[4] != got[4]
     assert got[5:] == [0.5, None, None, None, None, None]
+
+
+def test_shuffle_partitions_follow_input_size():
+    from crawlscope.session import PARTITION_BYTES, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(10 * 1024 ** 3) == 200
+    assert shuffle_partitions_for(20 * 1024 ** 4) == 20 * 1024 ** 4 // PARTITION_BYTES == 81_920
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
