@@ -126,9 +126,16 @@ def feature_counts_by_third_party(features: DataFrame) -> DataFrame:
             .agg(F.count_distinct("publisher").alias("publisher_count")))
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _pivot(long: DataFrame, key: str, measure: str) -> DataFrame:
-    cols = [F.sum(F.when(F.col("feature") == F.lit(feature), F.col(measure)).otherwise(F.lit(0)))
-            .cast("long").alias(column) for feature, column in wide_columns()]
+    # One SQL expression per wide column: a single call each while the plan is
+    # built, where composing Column objects takes several per column.
+    cols = [F.expr(f"CAST(sum(CASE WHEN feature = {sql_text(feature)} THEN {measure} ELSE 0 END) AS BIGINT)"
+                   f" AS `{column}`") for feature, column in wide_columns()]
     return long.groupBy(key).agg(*cols)
 
 

@@ -13,11 +13,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
-from crawlscope.operators.adoption import wide_features
+from crawlscope.operators.adoption import sql_text, wide_features
 
 DEFAULT_CLUSTERS = 8
 DEFAULT_SEED = 42
 TOP_FEATURES = 3
+PROFILES_PER_PARTITION = 50_000
 OTHER = "(other)"
 
 
@@ -38,14 +39,16 @@ def third_party_profiles(features: DataFrame) -> DataFrame:
               .agg(F.count_distinct("publisher").alias("publishers"),
                    F.count_distinct("feature").alias("features_used"),
                    F.count_distinct(F.when(~known, F.col("publisher"))).alias("other")))
+    # Wide expressions are written as SQL text: one call per column while the plan
+    # is built, where composing Column objects takes several per column.
     per_dim = (counts.where(known).groupBy("third_party_domain")
-               .agg(*[F.max(F.when(F.col("feature") == F.lit(d), F.col("n"))).alias(f"_{i}")
+               .agg(*[F.expr(f"max(CASE WHEN feature = {sql_text(d)} THEN n END) AS _{i}")
                       for i, d in enumerate(dims)]))
     prof = totals.join(per_dim, "third_party_domain", "left")
-    shares = [F.coalesce(F.col(f"_{i}"), F.lit(0)) / F.col("publishers") for i in range(len(dims))]
-    shares.append(F.col("other") / F.col("publishers"))
+    shares = [f"CAST(coalesce(_{i}, 0) / publishers AS DOUBLE)" for i in range(len(dims))]
+    shares.append("CAST(other / publishers AS DOUBLE)")
     return prof.select("third_party_domain", "publishers", F.col("features_used").cast("int").alias("features_used"),
-                       F.array(*[s.cast("double") for s in shares]).alias("profile"))
+                       F.expr(f"array({', '.join(shares)})").alias("profile"))
 
 
 def cluster_third_parties(features: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED,
@@ -53,9 +56,21 @@ def cluster_third_parties(features: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
     """``(third_party_domain, cluster, publishers, features_used, cluster_size,
     cluster_features)``: k-means cluster of each third party's profile, with the
     cluster's size and its most used features (largest centre shares first)."""
-    prof = third_party_profiles(features).withColumn("v", array_to_vector("profile"))
-    prof = prof.persist()
-    n = prof.count()
+    # The profile reads the feature triples twice (per-feature counts and per-third-
+    # party totals); they are a reduced table (one row per triple), so they are
+    # cached for the build instead of parsed from the page metrics twice.
+    triples = features.select("publisher", "third_party_domain", "feature").persist()
+    built = third_party_profiles(triples).withColumn("v", array_to_vector("profile")).persist()
+    n = built.count()
+    # k-means passes over the profiles once per iteration: size their partitions
+    # by row count, not by the shuffle width of the aggregation that built them.
+    # Sorted within partitions, so the row order k-means sees (and its result for a
+    # given seed) does not depend on the order shuffle blocks arrive in.
+    prof = (built.repartition(max(1, -(-n // PROFILES_PER_PARTITION)), "third_party_domain")
+            .sortWithinPartitions("third_party_domain").persist())
+    prof.count()
+    built.unpersist()
+    triples.unpersist()
     if n == 0:
         return prof.select("third_party_domain", F.lit(None).cast("int").alias("cluster"), "publishers",
                            "features_used", F.lit(None).cast("long").alias("cluster_size"),

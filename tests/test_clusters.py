@@ -60,3 +60,10 @@ def test_more_clusters_than_third_parties(spark):
     rows = [("pub.test", "a.test", "runAdAuction"), ("pub.test", "b.test", "scoreAd")]
     df = clusters.cluster_third_parties(spark.createDataFrame(rows, FEATURE_ROWS), k=8)
     assert sorted(r.third_party_domain for r in df.collect()) == ["a.test", "b.test"]
+
+
+def test_same_seed_same_clusters(spark):
+    df = spark.createDataFrame(groups(), FEATURE_ROWS)
+    runs = [sorted((r.third_party_domain, r.cluster) for r in clusters.cluster_third_parties(df, k=4).collect())
+            for _ in range(2)]
+    assert runs[0] == runs[1]
