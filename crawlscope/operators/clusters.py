@@ -75,7 +75,9 @@ def cluster_third_parties(features: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
         return prof.select("third_party_domain", F.lit(None).cast("int").alias("cluster"), "publishers",
                            "features_used", F.lit(None).cast("long").alias("cluster_size"),
                            F.lit(None).cast("array<string>").alias("cluster_features"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="v",
+    # k-means cannot place more centres than there are distinct profiles.
+    distinct_profiles = prof.select("profile").distinct().count()
+    model = KMeans(k=max(1, min(k, distinct_profiles)), seed=seed, maxIter=max_iter, featuresCol="v",
                    predictionCol="cluster").fit(prof)
     assigned = model.transform(prof).withColumn("cluster", F.col("cluster").cast("int"))
     dims = profile_dimensions()
