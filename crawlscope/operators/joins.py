@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Rows a broadcast side may hold. Sides above it are joined with a shuffle join
-# instead; AQE may still turn that into a broadcast at run time from measured sizes.
+# Rows and bytes a broadcast side may hold. Sides above either bound are joined
+# with a shuffle join instead; AQE may still turn that into a broadcast at run
+# time from measured sizes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def side_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """``(rows, bytes)`` of ``df``, counting at most ``max_rows + 1`` rows; bytes are
+    the length of each row as JSON text, a close stand-in for its broadcast size."""
+    row_text = F.length(F.to_json(F.struct(*[df[c] for c in df.columns])))
+    probe = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_text), F.lit(0)).alias("b"))
+             .first())
+    return int(probe["n"]), int(probe["b"])
 
-    The count runs only over the (small, filtered) side itself; ``limit`` stops it
-    early when the side is large, so the check costs at most ``max_rows + 1`` rows.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows and
+    about ``max_bytes`` bytes.
+
+    The check runs only over the (small, filtered) side itself; ``limit`` stops it
+    early when the side is large, so it costs at most ``max_rows + 1`` rows.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows, size = side_size(df, max_rows)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
