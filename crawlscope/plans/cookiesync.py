@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crawlscope.functions.urls import request_domain
+from crawlscope.functions.urls import host_of_url, request_domain
+from crawlscope.operators.domains import with_registrable_domain
 from crawlscope.operators import cookiesync as cs, graph, tokens as tk
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, TOP_RANK, Snapshot, request_snapshot as select_requests
 from crawlscope.plans.common import pages, requests, rules
@@ -156,10 +157,15 @@ def sync_hops_from_publisher(spark: SparkSession, data_dir: str, snap: Snapshot
 def sync_chains(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
                 top_rank: int = TOP_RANK) -> DataFrame:
     """Per page visit on a top publisher: the domains an identifier value passes
-    through, in the order the requests carrying it were made."""
+    through, in the order the requests carrying it were made.
+
+    A chain's nodes are the registrable domains of the request hosts (lower case;
+    the host itself where no suffix rule applies), so a chain is bounded by the
+    sites a page talks to, not by its requests."""
     r = rules(spark, data_dir)
     reqs = select_requests(requests(spark, data_dir), snap)
     top = tk.top_publisher_requests(reqs, pages(spark, data_dir), r, snap, top_rank)
-    top = top.withColumn("third_party_domain", request_domain("url"))
+    top = with_registrable_domain(top.withColumn("_host", host_of_url("url")), F.col("_host"), r, out="_site")
+    top = top.withColumn("third_party_domain", F.lower(F.coalesce(F.col("_site"), F.col("_host"))))
     sightings = tk.tokens_of(top, keep=["publisher", "page", "crawled_at", "third_party_domain"])
     return cs.sync_chains(sightings)
