@@ -6,7 +6,6 @@ import base64
 import hashlib
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from crawlscope.functions.hints import canonical_hint, hint_parts
