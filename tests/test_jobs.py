@@ -194,3 +194,20 @@ def test_snapshot_filters_reach_the_scan(spark, sf001):
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert pushed and "LessThanOrEqual(rank,1000000)" in pushed[0] and "EqualTo(client,desktop)" in pushed[0]
     assert "EqualTo(is_root_page,true)" in pushed[0]
+
+
+def domain_set(listing):
+    """Domains of a ', '-joined listing; NULL lists none."""
+    return set(listing.split(", ")) if listing is not None else set()
+
+
+def test_matched_only_domains_lie_within_all_domains(spark, sf001):
+    full = {(r.publisher, r.token_value): r for r in cookiesync.cookie_sync_chains(spark, sf001).collect()}
+    matched = {(r.publisher, r.token_value): r for r in cookiesync.cookie_sync_matched_only(spark, sf001).collect()}
+    assert full and set(matched) == set(full)
+    for key, m in matched.items():
+        f = full[key]
+        assert domain_set(m.third_party_domains) <= domain_set(f.third_party_domains)
+        assert m.distinct_third_party_domains <= f.distinct_third_party_domains
+        assert m.token_exchange_methods == f.token_exchange_methods
+        assert m.distinct_token_names == f.distinct_token_names
