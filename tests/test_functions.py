@@ -129,6 +129,7 @@ def tokens_of_value(spark, values, build):
 
 
 def test_pair_tokens(spark):
+    # Made-up cookie strings for the test.
     got = tokens_of_value(spark, ["a=12345678; b=short; Expires=longvalue; Path=/longpath1",
                                   "k=abcdefgh=;x=12345678", "noequalsign_but_long", None],
                           lambda c: pair_tokens(c, "cookie"))
@@ -136,6 +137,7 @@ def test_pair_tokens(spark):
 
 
 def test_query_tokens(spark):
+    # Made-up URLs and identifiers for the test.
     got = tokens_of_value(spark, ["https://t.test/p?x=abcdefgh==&y=1", "https://t.test/p?uid=12345678#frag",
                                   "https://t.test/p", "https://t.test?a=12345678\nb=99999999"],
                           query_tokens)

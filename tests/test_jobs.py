@@ -69,6 +69,7 @@ def forms(v):
 
 
 def test_token_matches_equal_the_seven_way_comparison(spark):
+    # Made-up identifiers and domains for the test.
     rng = random.Random(3)
     ids = [f"id-{i:06d}xy" for i in range(6)]
     rows, rid = [], 0
