@@ -169,3 +169,10 @@ def sync_chains(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNA
     top = top.withColumn("third_party_domain", F.lower(F.coalesce(F.col("_site"), F.col("_host"))))
     sightings = tk.tokens_of(top, keep=["publisher", "page", "crawled_at", "third_party_domain"])
     return cs.sync_chains(sightings)
+
+
+def sync_chain_links(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                     top_rank: int = TOP_RANK) -> DataFrame:
+    """Who passes identifiers to whom: directed links between consecutive domains of
+    the identifier chains, with how many pages and publishers show each link."""
+    return cs.sync_chain_links(sync_chains(spark, data_dir, snap, top_rank))
