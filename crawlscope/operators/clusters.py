@@ -61,7 +61,9 @@ def cluster_third_parties(features: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
     # cached for the build instead of parsed from the page metrics twice.
     triples = features.select("publisher", "third_party_domain", "feature").persist()
     built = third_party_profiles(triples).withColumn("v", array_to_vector("profile")).persist()
-    n = built.count()
+    sizes = built.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("profile").alias("d")).first()
+    # k-means cannot place more centres than there are distinct profiles.
+    n, distinct_profiles = int(sizes["n"]), int(sizes["d"])
     # k-means passes over the profiles once per iteration: size their partitions
     # by row count, not by the shuffle width of the aggregation that built them.
     # Sorted within partitions, so the row order k-means sees (and its result for a
@@ -75,8 +77,6 @@ def cluster_third_parties(features: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
         return prof.select("third_party_domain", F.lit(None).cast("int").alias("cluster"), "publishers",
                            "features_used", F.lit(None).cast("long").alias("cluster_size"),
                            F.lit(None).cast("array<string>").alias("cluster_features"))
-    # k-means cannot place more centres than there are distinct profiles.
-    distinct_profiles = prof.select("profile").distinct().count()
     model = KMeans(k=max(1, min(k, distinct_profiles)), seed=seed, maxIter=max_iter, featuresCol="v",
                    predictionCol="cluster").fit(prof)
     assigned = model.transform(prof).withColumn("cluster", F.col("cluster").cast("int"))
