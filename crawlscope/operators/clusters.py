@@ -55,7 +55,8 @@ def cluster_third_parties(features: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
                           max_iter: int = 50) -> DataFrame:
     """``(third_party_domain, cluster, publishers, features_used, cluster_size,
     cluster_features)``: k-means cluster of each third party's profile, with the
-    cluster's size and its most used features (largest centre shares first)."""
+    cluster's size and its most used features (largest centre shares first).
+    The profiles stay cached for the returned frame, which reads them."""
     # The profile reads the feature triples twice (per-feature counts and per-third-
     # party totals); they are a reduced table (one row per triple), so they are
     # cached for the build instead of parsed from the page metrics twice.
