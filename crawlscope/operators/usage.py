@@ -42,17 +42,22 @@ def _usage_columns(pages: DataFrame) -> DataFrame:
             .withColumn("_entries", _dedup_entries(usage_map(usage_text(F.col("_m"))))))
 
 
-def api_usage(snapshot_pages: DataFrame, rules: SuffixRules, keep: list[str] | None = None) -> DataFrame:
+def api_usage(snapshot_pages: DataFrame, rules: SuffixRules | None, keep: list[str] | None = None) -> DataFrame:
     """One row per API string: ``(page_id, publisher, third_party_domain, api)``.
 
     Keys repeated in the JSON object keep their last value; values that are not
     arrays and array elements that are not strings give no row (see
     :func:`api_usage_rejects`). Duplicated strings stay duplicated. ``keep`` names
-    extra page columns to carry along (e.g. ``client``).
+    extra page columns to carry along (e.g. ``client``). With ``rules`` None the
+    publisher lookup is skipped (``publisher`` is NULL), for callers that do not
+    need it.
     """
     keep = keep or []
-    base = with_registrable_domain(snapshot_pages.select("page_id", "page", "custom_metrics", *keep),
-                                   host_of_url("page"), rules, out="publisher")
+    pages = snapshot_pages.select("page_id", "page", "custom_metrics", *keep)
+    if rules is None:
+        base = pages.withColumn("publisher", F.lit(None).cast("string"))
+    else:
+        base = with_registrable_domain(pages, host_of_url("page"), rules, out="publisher")
     entries = (_usage_columns(base)
                .select("page_id", "publisher", *keep, F.explode("_entries").alias("e"))
                .select("page_id", "publisher", *keep, F.col("e.key").alias("third_party_domain"),

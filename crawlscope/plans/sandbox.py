@@ -62,7 +62,8 @@ def api_usage_rejects(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAU
 
 def normalize_client_hints(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
     """accept-ch strings expanded to one canonical hint feature per listed hint."""
-    return usage_ops.normalize_client_hints(_usage(spark, data_dir, snap))
+    usage = usage_ops.api_usage(select_pages(pages(spark, data_dir), snap), None)
+    return usage_ops.normalize_client_hints(usage)
 
 
 def privacy_features(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
