@@ -182,7 +182,8 @@ def test_plans_stay_in_the_jvm_and_pair_nothing(spark, sf001):
     jobs = [sandbox.adoption_by_publisher, sandbox.adoption_by_third_party, sandbox.wellknown_candidates,
             sandbox.registrable_domain, sandbox.feature_cooccurrence, sandbox.client_hint_usage,
             attribution.ara_destinations_by_third_party, attribution.ara_third_parties_by_destination,
-            cookiesync.top_publisher_requests, cookiesync.sync_chains, cookiesync.token_header_names,
+            cookiesync.top_publisher_requests, cookiesync.sync_chains, cookiesync.sync_chain_links,
+            cookiesync.token_header_names, sandbox.normalize_client_hints,
             cookiesync.approx_sync_tokens_by_domain, crawl.third_party_requests, crawl.first_party_share]
     for job in jobs:
         plan = _plan(job(spark, sf001))
