@@ -42,6 +42,17 @@ def test_usage_and_rejects(spark):
                        (4, "element_not_string", 2), (4, "value_not_array", 1)]
 
 
+def test_usage_without_rules_keeps_rows_and_leaves_publisher_null(spark):
+    # Made-up crawler metrics for the test.
+    metrics = ['{"privacy-sandbox":{"privacySandBoxAPIUsage":{"a.test":["x","y"],"b.test":["accept-ch|ua"]}}}', None]
+    df = pages_df(spark, metrics)
+    with_rules = sorted(tuple(r) for r in U.api_usage(df, rules(spark)).select("page_id", "third_party_domain", "api")
+                        .collect())
+    without = U.api_usage(df, None)
+    assert sorted(tuple(r) for r in without.select("page_id", "third_party_domain", "api").collect()) == with_rules
+    assert {r.publisher for r in without.collect()} == {None}
+
+
 def tokenized(spark, rows):
     cols = ["request_id", "rank", "publisher", "url", "third_party_domain", "token_type", "token_name",
             "token_value"]
