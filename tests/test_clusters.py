@@ -67,3 +67,14 @@ def test_same_seed_same_clusters(spark):
     runs = [sorted((r.third_party_domain, r.cluster) for r in clusters.cluster_third_parties(df, k=4).collect())
             for _ in range(2)]
     assert runs[0] == runs[1]
+
+
+def test_every_third_party_of_the_tables_is_clustered_once(spark, sf001):
+    from crawlscope.plans import sandbox
+    feats = sandbox.privacy_features(spark, sf001)
+    want = {r[0] for r in feats.where("publisher IS NOT NULL AND third_party_domain IS NOT NULL")
+            .select("third_party_domain").distinct().collect()}
+    rows = sandbox.third_party_clusters(spark, sf001).collect()
+    assert sorted(r.third_party_domain for r in rows) == sorted(want)
+    sizes = {r.cluster: r.cluster_size for r in rows}
+    assert sum(sizes.values()) == len(rows) and 1 < len(sizes) <= clusters.DEFAULT_CLUSTERS
