@@ -133,3 +133,27 @@ def test_wellknown_stream_equals_batch(spark, sf001):
     got = sorted(tuple(r) for r in streams.wellknown_candidates_stream(spark, sf001).collect())
     want = sorted(tuple(r) for r in sandbox.wellknown_candidates(spark, sf001).collect())
     assert got == want
+
+
+def test_request_token_stream_on_rocksdb_state_equals_batch(spark, odd_dir):
+    from crawlscope.operators import tokens as tk
+    from crawlscope.session import RECOMMENDED_CONF
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        src = os.path.join(odd_dir, "crawl_requests.parquet")
+        base = fresh("tokens-rocksdb")
+        jobs.run_request_tokens_stream(spark, src, f"{base}/t", f"{base}/c")
+        # A restart over the same input adds nothing.
+        jobs.run_request_tokens_stream(spark, src, f"{base}/t", f"{base}/c")
+        got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/t")
+                     .select("request_id", "token_type", "token_name", "token_value").collect())
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    once = spark.read.parquet(src).where("request_id IS NOT NULL").dropDuplicates(["request_id"])
+    want = sorted(tuple(r) for r in tk.tokens_of(once).collect())
+    assert got == want
