@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
+from crawlscope.llm.near_duplicates import near_duplicate_classes
 from crawlscope.llm.passages import remove_repeated_passages
 from crawlscope.llm.shards import balanced_shards
 
@@ -34,3 +35,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"), 5, 75)

@@ -149,7 +149,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
 
     long, whole, text = T.LongType(), T.IntegerType(), T.StringType()
     blocks = docs.mapInArrow(_blocks(window), schema(("anchor", long), ("block", long), ("id", key), ("at", whole)))
-    shared = blocks.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Read back from a table, the right side of these joins lets Spark split a hot anchor.
+    shared = staged(blocks.groupBy("anchor").count().filter("count > 1").select("anchor"), "passage-anchors")
     blocks = staged(blocks.join(shared, "anchor", "left_semi"), "passage-blocks")
 
     kinds = blocks.groupBy("anchor", "block").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at")).alias("one"))
@@ -158,7 +159,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
                 .groupBy("id").agg(F.collect_list("at").alias("blocks")))
 
     # One block of each kind stands for its copies where an anchor has several kinds.
-    varied = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
+    varied = staged(kinds.groupBy("anchor").count().filter("count > 1").select("anchor"), "passage-varied")
     edges = (kinds.join(varied, "anchor", "left_semi").select("one.*")
              .groupBy("id").agg(F.collect_list("at").alias("anchors")))
     windows = (docs.join(edges.withColumnRenamed("id", "edge_id"), F.col("id").eqNullSafe(F.col("edge_id")))
