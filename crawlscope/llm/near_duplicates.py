@@ -83,28 +83,50 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
                 offsets = np.concatenate([[0], np.cumsum(length)])
                 source = np.repeat(begin[:-1] - offsets[:-1], length) + np.arange(offsets[-1])
                 prefix = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ordered[source].view(np.int64)))
+                alike = range_hash(prefix_sums(ordered[source]), offsets[:-1], offsets[1:]) ^ mix(n.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(start, stop - start), pa.array(n), pa.array(digests[0]), pa.array(digests[1]), prefix],
-                    ["id", "n", "set_a", "set_b", "prefix"])
+                    [ids.slice(start, stop - start), pa.array(n), pa.array(digests[0]), pa.array(digests[1]),
+                     pa.array(alike.view(np.int64)), prefix], ["id", "n", "set_a", "set_b", "grp", "prefix"])
     return run
 
 
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by their first column, those that share its value with a neighbour."""
-    held = None
-    before = None
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks()
-        key = rows.column(0).to_numpy()
-        same = np.concatenate([[before is not None and key[0] == before], key[1:] == key[:-1]])
-        meets = same[:-1] | same[1:]
-        yield from rows.slice(0, len(key) - 1).filter(pa.array(meets)).to_batches()
-        before = key[-2] if len(key) > 1 else before
-        held = rows.slice(len(key) - 1).to_batches()[0]
-    if held is not None and before is not None and held.column(0)[0].as_py() == before:
-        yield held
+def _meeting(percent: int):
+    """Rows (shingle, grp, n, pos) sorted by shingle -> those that share it with a row they
+    could link with. Only in short runs of equal shingles is every pair looked at; a long run
+    is passed on whole."""
+    short = 8
+
+    def viable(rows: pa.Table, open_run: int | None) -> pa.Table:
+        key, n, pos = (rows.column(c).to_numpy() for c in ("shingle", "n", "pos"))
+        begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        length = np.diff(np.append(begin, len(key)))
+        keep = np.repeat((length > short) | (key[begin] == open_run if open_run is not None else False), length)
+        for step in range(1, short):
+            a, b = slice(None, -step), slice(step, None)
+            rest, least = np.minimum(n[a] - pos[a], n[b] - pos[b]), np.minimum(n[a], n[b])
+            link = ((key[a] == key[b]) & (100 * least >= percent * np.maximum(n[a], n[b]))
+                    & ((100 + percent) * rest >= percent * (n[a] + n[b])))
+            keep[a] |= link
+            keep[b] |= link
+        return rows.filter(pa.array(keep))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, open_run = None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            key = rows.column("shingle").to_numpy()
+            last = int(np.searchsorted(key, key[-1]))
+            # A run that fills more than a batch can't wait for its end.
+            done = last or (len(key) if len(key) > batch.num_rows else 0)
+            if done:
+                yield from viable(rows.slice(0, done), open_run).to_batches()
+                open_run = int(key[-1]) if done > last or key[-1] == open_run else None
+            held = rows.slice(done) if done < len(key) else None
+        if held is not None:
+            yield from viable(held, open_run).to_batches()
+    return run
 
 
 def _sets(size: int):
@@ -166,21 +188,19 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
               .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
     last = common["shingle"].to_numpy().view(np.uint64)[::-1].copy()
 
-    schema = docs.select("id", *(F.lit(0).cast("long").alias(c) for c in ("n", "set_a", "set_b")),
+    schema = docs.select("id", *(F.lit(0).cast("long").alias(c) for c in ("n", "set_a", "set_b", "grp")),
                          F.array(F.lit(0).cast("long")).alias("prefix")).schema
     rows = staged(docs.mapInArrow(_prefixes(shingle_words, percent, last), schema), "similar-prefixes")
 
     # Equal sets are one member; members alike in prefix and size are one group.
     members = staged(rows.where("n > 0 AND id IS NOT NULL").groupBy("n", "set_a", "set_b")
-                     .agg(F.min("id").alias("member")), "similar-members")
-    leading = rows.join(members.select(F.col("member").alias("id")), "id", "left_semi")
-    grouped = leading.select("id", "n", F.xxhash64("n", "prefix").alias("grp"), "prefix")
-    groups = staged(grouped.groupBy("grp", "n").agg(F.min("id").alias("centre")), "similar-groups")
-    in_group = staged(grouped.select("id", "grp"), "similar-grouped")
-    entries = (grouped.join(groups.select(F.col("centre").alias("id")), "id", "left_semi")
+                     .agg(F.min("id").alias("member"), F.first("grp").alias("grp")), "similar-members")
+    in_group = members.select(F.col("member").alias("id"), "grp")
+    groups = staged(in_group.groupBy("grp").agg(F.min("id").alias("centre")), "similar-groups")
+    entries = (rows.join(groups.select(F.col("centre").alias("id")), "id", "left_semi")
                .select("grp", "n", F.posexplode("prefix").alias("pos", "shingle")).select("shingle", "grp", "n", "pos"))
     entries = staged(entries.repartition("shingle").sortWithinPartitions("shingle")
-                     .mapInArrow(_meeting, entries.schema), "similar-entries")
+                     .mapInArrow(_meeting(percent), entries.schema), "similar-entries")
 
     # First comparisons: a group's members with its centre, and the groups that meet in a shingle
     # with the one among them whose set has the least before it.
