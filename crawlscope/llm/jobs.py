@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
+from crawlscope.llm.byte_bpe import decode, encode, ranks_in
 from crawlscope.llm.near_duplicates import near_duplicate_classes
 from crawlscope.llm.passages import remove_repeated_passages
+from crawlscope.llm.quality import judge_quality
 from crawlscope.llm.shards import balanced_shards
+from crawlscope.llm.token_rollups import changes_between, commit, totals
+from crawlscope.session import new_work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +44,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
     return near_duplicate_classes(table(spark, data_dir, "documents"), 5, 75)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of each document by the multilingual vocabulary, and the text decoded from them, as digests."""
+    ranks = ranks_in(tokenizer_dir)
+    return decode(encode(table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a new store to which
+    the whole table is committed as its first batch."""
+    documents = table(spark, data_dir, "documents")
+    # The tokenizer looks at texts only, so that source and language travel along in the id.
+    keyed = documents.select(F.struct("doc_id", "source", "lang").alias("key"), "text")
+    counts = encode(keyed, ranks_in(tokenizer_dir), "key").select(
+        "key.*", F.lit("byte_bpe_multi_50k").alias("tokenizer"), "n_tokens")
+    store = new_work_path(spark, "token-totals")
+    commit(changes_between(counts.limit(0), counts), store, "first")
+    return totals(spark, store)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics, two plain failures, and for the rest the verdict of the weighed rules."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judge_quality(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & F.col("good")).alias("kept"), "quality")
