@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
+from crawlscope.llm import toxicity
 from crawlscope.llm.byte_bpe import decode, encode, ranks_in
 from crawlscope.llm.near_duplicates import near_duplicate_classes
 from crawlscope.llm.passages import remove_repeated_passages
@@ -72,3 +73,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.col("good")).alias("kept"), "quality")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document by a model that has not seen the labels of a held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = table(spark, data_dir, "documents")
+    model = toxicity.train(documents, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -128,9 +128,10 @@ def _offsets(column: pa.Array) -> np.ndarray:
     return np.frombuffer(offsets, kind)[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
-def split_words(column: pa.Array, separators: bytes = WHITESPACE, lower: bool = False) -> Words:
+def split_words(column: pa.Array, separators: bytes = WHITESPACE, lower: bool = False, stem: int | None = None) -> Words:
     """Words of each text: runs of bytes outside ``separators``. A null text has none.
-    ``lower`` turns A-Z into a-z, and no other letters."""
+    ``lower`` turns A-Z into a-z, and no other letters. With ``stem``, hashes are those of
+    the first so many bytes of each word."""
     if column.null_count:
         column = column.fill_null("")
     at = _offsets(column)
@@ -154,7 +155,8 @@ def split_words(column: pa.Array, separators: bytes = WHITESPACE, lower: bool =
 
     up, down = _BYTES.to(len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[data] * up[:len(data)], dtype=np.uint64)])
-    hashes = mix((sums[end] - sums[start]) * down[start])
+    hashed = end if stem is None else np.minimum(end, start + stem)
+    hashes = mix((sums[hashed] - sums[start]) * down[start])
     return Words(data, at, np.searchsorted(start, at), start, end, hashes)
 
 
