@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
@@ -11,6 +11,7 @@ from crawlscope.llm import toxicity
 from crawlscope.llm.byte_bpe import decode, encode, ranks_in
 from crawlscope.llm.near_duplicates import near_duplicate_classes
 from crawlscope.llm.passages import remove_repeated_passages
+from crawlscope.llm.personal_data import KINDS, find_personal_data
 from crawlscope.llm.quality import judge_quality
 from crawlscope.llm.shards import balanced_shards
 from crawlscope.llm.token_rollups import changes_between, commit, totals
@@ -82,3 +83,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(documents, table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts of the kinds known by form, and all spans as text."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, KINDS), F.sha2(listed("known"), 256).alias("base_sha256"), listed("spans").alias("spans"))
