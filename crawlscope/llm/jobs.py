@@ -14,6 +14,7 @@ from crawlscope.llm.passages import remove_repeated_passages
 from crawlscope.llm.personal_data import KINDS, find_personal_data
 from crawlscope.llm.quality import judge_quality
 from crawlscope.llm.shards import balanced_shards
+from crawlscope.llm.suffixes import shared_passages
 from crawlscope.llm.token_rollups import changes_between, commit, totals
 from crawlscope.session import new_work_path
 
@@ -95,3 +96,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return find_personal_data(table(spark, data_dir, "documents")).select(
         "doc_id", *map(count, KINDS), F.sha2(listed("known"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def shared_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that documents share, by document and word position."""
+    return shared_passages(table(spark, data_dir, "documents"), 50)
