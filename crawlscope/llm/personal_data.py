@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlscope.llm.quality import bind
+from crawlscope.llm.columns import bind
 from crawlscope.llm.staging import staged
 
 # Forms in the order in which spans that start together are listed. Possessive quantifiers and

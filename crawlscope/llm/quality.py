@@ -8,16 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.columns import bind
 from crawlscope.llm.staging import staged
 
 SYMBOLS = "#*$%&|<>"
 
 
-def bind(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once for each row, however often it is used."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column, window: int = 5) -> Column:
     """Words of an array that stand in runs of ``window`` words found at least twice in it."""
     def covered(starts: Column) -> Column:

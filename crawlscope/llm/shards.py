@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.columns import bind
 from crawlscope.llm.staging import staged
 
 # Equal texts fall into one group; a group holds more texts only where a corpus has more
@@ -69,8 +70,8 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     sizes = rows.groupBy("grp").agg(F.sum("size").alias("size")).agg(
         F.array_sort(F.collect_list(F.struct("grp", "size"))).alias("groups"))
-    capacity = sizes.select("groups", smallest_capacity(F.col("groups.size"), shards).alias("capacity"))
-    cuts = capacity.select(_first_groups(F.col("groups"), F.col("capacity"))).first()[0]
+    cuts = sizes.select(bind(F.col("groups"), lambda g: bind(
+        bind(g["size"], lambda s: smallest_capacity(s, shards)), lambda capacity: _first_groups(g, capacity)))).first()[0]
     shard = F.lit(0)
     for cut in cuts:
         shard = shard + (F.col("grp") >= cut).cast("int")
