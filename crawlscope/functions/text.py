@@ -18,7 +18,7 @@ def replace_first(c: Column, search: str, replacement: str = "") -> Column:
     """Replace only the first occurrence of a literal (JavaScript ``str.replace(lit, ..)``)."""
     pos = F.instr(c, search)
     return F.when(pos > 0, F.concat(F.substring(c, F.lit(1), pos - 1), F.lit(replacement),
-                                    F.substring(c, pos + len(search), F.lit(1 << 30)))
+                                    F.substring(c, pos + len(search), F.length(c)))
                   ).otherwise(c)
 
 

@@ -186,7 +186,7 @@ def third_party_reach(features: DataFrame) -> DataFrame:
     return (features.groupBy("third_party_domain")
             .agg(F.count_distinct("publisher").alias("publishers"),
                  F.count_distinct("feature").alias("features"))
-            .withColumn("share", F.col("publishers").cast("double") / total.cast("double")))
+            .withColumn("share", F.try_divide(F.col("publishers").cast("double"), total.cast("double"))))
 
 
 def publisher_third_party_counts(features: DataFrame) -> DataFrame:

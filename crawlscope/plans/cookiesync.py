@@ -13,7 +13,7 @@ from crawlscope.operators.domains import with_registrable_domain
 from crawlscope.operators import cookiesync as cs, graph, tokens as tk
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, TOP_RANK, Snapshot, request_snapshot as select_requests
 from crawlscope.plans.common import pages, requests, rules
-from crawlscope.session import new_work_path
+from crawlscope.session import new_work_path, path_exists
 
 
 def request_snapshot(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -60,12 +60,15 @@ def materialise_tokenized(spark: SparkSession, data_dir: str, snap: Snapshot = D
                           top_rank: int = TOP_RANK, path: str | None = None) -> DataFrame:
     """Write the tokenized requests (one row per token; requests without tokens as one
     row with NULL token fields) to ``path`` (default: a new folder under the shared
-    checkpoint folder) and return the table read back, for reuse by the matching jobs."""
+    checkpoint folder) and return the table read back. A table that is at ``path``
+    already is used as it is, so that several jobs can share one."""
+    if path and path_exists(spark, path):
+        return spark.read.parquet(path)
     r = rules(spark, data_dir)
     reqs = select_requests(requests(spark, data_dir), snap)
     rows = tk.tokenized_request_rows(reqs, pages(spark, data_dir), r, snap, top_rank)
     target = path or new_work_path(spark, "tokenized-requests")
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -89,25 +92,25 @@ def cookie_sync_chains(spark: SparkSession, data_dir: str, snap: Snapshot = DEFA
 
 def cookie_sync_matched_only(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
                              top_rank: int = TOP_RANK) -> DataFrame:
-    return cs.cookie_sync_matched_only(token_matches(spark, data_dir, snap, top_rank))
+    return cs.cookie_sync_matched_only(cs.sharing_channels(materialise_tokenized(spark, data_dir, snap, top_rank)))
 
 
 def sync_domain_pairs(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_domain_pairs(token_matches(spark, data_dir, snap))
+    return cs.sync_domain_pairs(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
 
 
 def sync_by_encoding(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_by_encoding(token_matches(spark, data_dir, snap))
+    return cs.sync_by_encoding(materialise_tokenized(spark, data_dir, snap))
 
 
 def sync_prevalence_by_publisher(spark: SparkSession, data_dir: str,
                                  snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_prevalence_by_publisher(token_matches(spark, data_dir, snap))
+    return cs.sync_prevalence_by_publisher(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
 
 
 def sync_prevalence_by_third_party(spark: SparkSession, data_dir: str,
                                    snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_prevalence_by_third_party(token_matches(spark, data_dir, snap))
+    return cs.sync_prevalence_by_third_party(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
 
 
 def _top_request_tokens(spark, data_dir, snap, top_rank) -> DataFrame:
@@ -128,18 +131,19 @@ def token_type_counts(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAU
     return cs.token_type_counts(_top_request_tokens(spark, data_dir, snap, top_rank))
 
 
-def approx_sync_tokens_by_domain(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Sketch of distinct identifier values per request domain, over all requests."""
+def approx_sync_tokens_by_domain(spark: SparkSession, data_dir: str, lg_k: int = 15) -> DataFrame:
+    """Distinct identifier values per request domain, over all requests, by sketches that grow
+    with what they have seen, up to 2**lg_k registers (a standard error of 0.5%)."""
     reqs = requests(spark, data_dir).withColumn("third_party_domain", request_domain("url"))
     t = tk.tokens_of(reqs, keep=["third_party_domain"]).where(F.col("third_party_domain").isNotNull())
     return (t.groupBy("third_party_domain")
-            .agg(F.approx_count_distinct("token_value", rsd).alias("distinct_values"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("token_value", lg_k)).alias("distinct_values"),
                  F.count(F.lit(1)).alias("tokens")))
 
 
 def sync_domain_components(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
     """Groups of domains linked by shared identifiers across all publishers."""
-    pairs = cs.sync_domain_pairs(token_matches(spark, data_dir, snap))
+    pairs = cs.sync_domain_pairs(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
     comp = graph.connected_components(pairs, "domain_a", "domain_b")
     return comp.select(F.col("node").alias("domain"), "component", "size")
 
@@ -147,7 +151,7 @@ def sync_domain_components(spark: SparkSession, data_dir: str, snap: Snapshot =
 def sync_hops_from_publisher(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
     """Per publisher: sharing steps from its first-party hosts to each domain."""
     r = rules(spark, data_dir)
-    matches = cs.token_matches(materialise_tokenized(spark, data_dir, snap))
+    matches = cs.sharing_domains(materialise_tokenized(spark, data_dir, snap))
     edges = cs.sync_edges(matches)
     start = cs.start_domains(matches, r).select("publisher", F.col("domain").alias("node"))
     hops = graph.hops_from_start(edges, start, "publisher")

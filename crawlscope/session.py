@@ -33,15 +33,14 @@ RECOMMENDED_CONF = {
 # partition's aggregation and sort fit in an executor's memory share.
 PARTITION_BYTES = 256 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
     """Shuffle partitions for a job reading ``input_bytes``: one per
-    ``partition_bytes`` of input, within [200, 200 000]. AQE then coalesces the
+    ``partition_bytes`` of input, and 200 at least. AQE then coalesces the
     partitions a selective job leaves small."""
     wanted = -(-max(int(input_bytes), 0) // partition_bytes)
-    return max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    return max(MIN_SHUFFLE_PARTITIONS, wanted)
 
 
 def build_session(master: str | None = None, app_name: str = "crawlscope",
@@ -107,10 +106,15 @@ def local_fs_path(path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its file system (local or Hadoop)."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
+    """True if ``path`` exists where Spark would read it: a path without a scheme is one
+    of the default file system, which on a cluster isn't this machine's disk."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_work_path` named in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

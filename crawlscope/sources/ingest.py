@@ -28,11 +28,19 @@ def _reason(checks: list[tuple[str, Column]]) -> Column:
 
 def _write_new_keys(spark: SparkSession, clean: DataFrame, key: str, table_path: str) -> None:
     if path_exists(spark, table_path):
-        done = spark.read.parquet(table_path).select(key)
+        # The declared schema also reads a folder that a stopped first write left without files.
+        done = spark.read.schema(clean.schema).parquet(table_path).select(key)
         clean = clean.join(done, key, "left_anti")
     clean.write.mode("append").partitionBy("date", "client").parquet(table_path)
 
 
+def _quarantine(spark: SparkSession, refused: DataFrame, path: str) -> None:
+    """Add the refused rows that the quarantine doesn't hold yet."""
+    if path_exists(spark, path):
+        refused = refused.exceptAll(spark.read.schema(refused.schema).parquet(path))
+    refused.write.mode("append").parquet(path)
+
+
 def ingest_pages(spark: SparkSession, source_path: str, table_path: str, quarantine_path: str) -> None:
     """Clean page table with ``metrics_ok``; refused rows go to quarantine with a reason."""
     raw = spark.read.schema(PAGES).parquet(source_path)
@@ -44,7 +52,7 @@ def ingest_pages(spark: SparkSession, source_path: str, table_path: str, quarant
         ("bad_client", ~F.col("client").isin(*CLIENTS)),
     ])
     checked = raw.withColumn("reason", reason)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    _quarantine(spark, checked.where(F.col("reason").isNotNull()), quarantine_path)
     clean = (checked.where(F.col("reason").isNull()).drop("reason")
              .withColumn("metrics_ok", metrics_ok(parse_metrics("custom_metrics")))
              .dropDuplicates(["page_id"]))
@@ -62,6 +70,6 @@ def ingest_requests(spark: SparkSession, source_path: str, table_path: str, quar
         ("null_url", F.col("url").isNull()),
     ])
     checked = raw.withColumn("reason", reason)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    _quarantine(spark, checked.where(F.col("reason").isNotNull()), quarantine_path)
     clean = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["request_id"])
     _write_new_keys(spark, clean, "request_id", table_path)
