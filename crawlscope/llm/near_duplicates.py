@@ -143,10 +143,10 @@ def _sets(size: int):
 
 
 class _Join:
-    """One run of the join: its texts and its threshold."""
+    """One run of the join: its texts, the first shingles of each, and its threshold."""
 
-    def __init__(self, docs: DataFrame, size: int, percent: int):
-        self.docs, self.size, self.percent = docs, size, percent
+    def __init__(self, docs: DataFrame, rows: DataFrame, size: int, percent: int):
+        self.docs, self.rows, self.size, self.percent = docs, rows.select("id", "n", "prefix"), size, percent
 
     def could_link(self, a: str, b: str) -> Column:
         """Whether two sets can be similar enough if this is the first shingle they share:
@@ -156,10 +156,21 @@ class _Join:
         return ((100 * F.least(n, m) >= self.percent * F.greatest(n, m))
                 & ((100 + self.percent) * rest >= self.percent * (n + m)))
 
+    @staticmethod
+    def _ids(pairs: DataFrame) -> DataFrame:
+        return staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "similar-ids")
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """Of pairs (a, b) of ids, those whose whole shingle sets are similar enough."""
         pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "similar-pairs")
-        named = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "similar-ids")
+        # What the first shingles share, and all that follows in the set whose first ones end
+        # earlier, is the most that two sets can share.
+        first = staged(self.rows.join(self._ids(pairs), "id", "left_semi"), "similar-firsts")
+        most = (F.size(F.array_intersect("x.prefix", "y.prefix"))
+                + F.greatest(F.col("x.n") - F.size("x.prefix"), F.col("y.n") - F.size("y.prefix")))
+        pairs = staged(pairs.join(first.alias("x"), F.col("a") == F.col("x.id")).join(first.alias("y"), F.col("b") == F.col("y.id"))
+                       .where((100 + self.percent) * most >= self.percent * (F.col("x.n") + F.col("y.n"))).select("a", "b"), "similar-likely")
+        named = self._ids(pairs)
         schema = self.docs.select("id", F.array(F.lit(0).cast("long")).alias("shingles")).schema
         sets = staged(self.docs.join(named, "id", "left_semi").select("id", "text").mapInArrow(_sets(self.size), schema),
                       "similar-sets")
@@ -183,7 +194,6 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     rows without an id get no class, and those sharing an id share their links.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    join = _Join(docs, shingle_words, percent)
     common = (docs.select("text").mapInArrow(_common(shingle_words), "shingle long, n long")
               .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
     last = common["shingle"].to_numpy().view(np.uint64)[::-1].copy()
@@ -191,13 +201,16 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     schema = docs.select("id", *(F.lit(0).cast("long").alias(c) for c in ("n", "set_a", "set_b", "grp")),
                          F.array(F.lit(0).cast("long")).alias("prefix")).schema
     rows = staged(docs.mapInArrow(_prefixes(shingle_words, percent, last), schema), "similar-prefixes")
+    join = _Join(docs, rows, shingle_words, percent)
 
     # Equal sets are one member; members alike in prefix and size are one group.
     members = staged(rows.where("n > 0 AND id IS NOT NULL").groupBy("n", "set_a", "set_b")
                      .agg(F.min("id").alias("member"), F.first("grp").alias("grp")), "similar-members")
     in_group = members.select(F.col("member").alias("id"), "grp")
     groups = staged(in_group.groupBy("grp").agg(F.min("id").alias("centre")), "similar-groups")
-    entries = (rows.join(groups.select(F.col("centre").alias("id")), "id", "left_semi")
+    # Most documents lead a group; the few others are the smaller side to send around.
+    others = staged(rows.select("id").join(groups.select(F.col("centre").alias("id")), "id", "left_anti"), "similar-others")
+    entries = (rows.where("n > 0 AND id IS NOT NULL").join(others, "id", "left_anti")
                .select("grp", "n", F.posexplode("prefix").alias("pos", "shingle")).select("shingle", "grp", "n", "pos"))
     entries = staged(entries.repartition("shingle").sortWithinPartitions("shingle")
                      .mapInArrow(_meeting(percent), entries.schema), "similar-entries")
