@@ -41,6 +41,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys // BUCKETS, keys % BUCKETS
 
 
+def _chunks(size: int, length: int = 1 << 20) -> Iterator[slice]:
+    """Training looks at the terms of all its texts by parts, to keep temporary arrays small."""
+    return (slice(k, k + length) for k in range(0, size, length))
+
+
 def _sum(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(row, values, rows)
 
@@ -70,7 +75,10 @@ class FactorisationMachine:
 def _telling_buckets(row: np.ndarray, bucket: np.ndarray, label: np.ndarray) -> np.ndarray:
     """The buckets that stand in texts of label 1 clearly more often than elsewhere. What speaks
     against the label is left out: long texts would gather much of it."""
-    positive, every = np.bincount(bucket, label[row], BUCKETS), np.bincount(bucket, minlength=BUCKETS)
+    positive, every = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for part in _chunks(len(bucket)):
+        positive += np.bincount(bucket[part], label[row[part]], BUCKETS)
+        every += np.bincount(bucket[part], minlength=BUCKETS)
     share = label.mean()
     rate = positive / np.maximum(every, 1)
 
@@ -93,7 +101,7 @@ def fit(row: np.ndarray, bucket: np.ndarray, label: np.ndarray) -> Factorisation
     draw = np.random.default_rng(7)
     model = FactorisationMachine(buckets, float(np.log(label.mean() / (1 - label.mean()))), np.zeros(len(buckets)),
                                  draw.normal(0, 0.01, (len(buckets), FACTORS)))
-    row, term = model.known(row, bucket)
+    row, term = map(np.concatenate, zip(*(model.known(row[part], bucket[part]) for part in _chunks(max(len(bucket), 1)))))
     n, size = len(label), len(buckets)
     parameters = np.concatenate([[model.bias], model.weights, model.factors.T.ravel()])
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -136,8 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     if not len(sample):
         return fit(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     terms = sample["terms"].combine_chunks()
-    row = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
-    return fit(row, terms.flatten().to_numpy().astype(np.int64), sample["label"].to_numpy())
+    row = np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(terms.offsets.to_numpy()))
+    return fit(row, terms.flatten().to_numpy(), sample["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: FactorisationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
