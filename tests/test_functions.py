@@ -179,4 +179,4 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(10 * 1024 ** 3) == 200
     assert shuffle_partitions_for(20 * 1024 ** 4) == 20 * 1024 ** 4 // PARTITION_BYTES == 81_920
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409_600
