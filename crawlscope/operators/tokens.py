@@ -9,6 +9,8 @@ broadcast behind a size check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crawlscope.functions.tokens import (STANDARD_HEADERS, base64_form, header_tokens, md5_form,
@@ -20,6 +22,8 @@ from crawlscope.operators.snapshot import TOP_RANK, Snapshot, DEFAULT_SNAPSHOT
 
 TOKEN_STRUCT = "struct<token_type:string,token_name:string,token_value:string>"
 CHANNELS = ("cookie", "set-cookie", "query-parameter", "header")
+# Those that the requested server receives.
+SENT_CHANNELS = ("cookie", "query-parameter", "header")
 
 
 def _or_empty(arr: Column) -> Column:
@@ -39,16 +43,17 @@ def channel_tokens(channel: str) -> Column:
     raise ValueError(f"unknown token channel {channel!r}")
 
 
-def all_tokens() -> Column:
-    """Tokens of all four channels, in channel order (cookie, set-cookie, query, header)."""
-    return F.concat(*[_or_empty(channel_tokens(c)) for c in CHANNELS])
+def all_tokens(channels: Sequence[str] = CHANNELS) -> Column:
+    """Tokens of the given channels, by default all four, in their order."""
+    return F.concat(*[_or_empty(channel_tokens(c)) for c in channels])
 
 
-def tokens_of(requests: DataFrame, channel: str | None = None, keep: list[str] | None = None) -> DataFrame:
+def tokens_of(requests: DataFrame, channel: str | None = None, keep: list[str] | None = None,
+              channels: Sequence[str] = CHANNELS) -> DataFrame:
     """``(request_id, keep..., token_type, token_name, token_value)``: one row per token;
     repeated request rows give repeated tokens."""
     keep = keep or []
-    arr = all_tokens() if channel is None else channel_tokens(channel)
+    arr = all_tokens(channels) if channel is None else channel_tokens(channel)
     return (requests.select("request_id", *keep, F.explode(arr).alias("t"))
             .select("request_id", *keep, "t.token_type", "t.token_name", "t.token_value"))
 
@@ -77,12 +82,12 @@ def request_third_party(requests: DataFrame) -> DataFrame:
 
 def top_publishers(pages: DataFrame, rules: SuffixRules, snap: Snapshot = DEFAULT_SNAPSHOT,
                    top_rank: int = TOP_RANK) -> DataFrame:
-    """``(publisher, rank)`` of pages of the snapshot's date and client with rank at or
-    under ``top_rank`` (root flag not tested), one row per page row."""
+    """``(date, client, publisher, rank)`` of pages of the snapshot's date and client with rank
+    at or under ``top_rank`` (root flag not tested), one row per page row."""
     cond = snap.with_(root_only=False, max_rank=top_rank).page_condition()
-    top = with_registrable_domain(pages.where(cond).select("page", "rank"), host_of_url("page"), rules,
+    top = with_registrable_domain(pages.where(cond).select("date", "client", "page", "rank"), host_of_url("page"), rules,
                                   out="publisher")
-    return top.where(F.col("publisher").isNotNull()).select("publisher", "rank")
+    return top.where(F.col("publisher").isNotNull()).select("date", "client", "publisher", "rank")
 
 
 def requests_with_publisher(snapshot_requests: DataFrame, rules: SuffixRules) -> DataFrame:
@@ -100,19 +105,22 @@ def top_publisher_requests(snapshot_requests: DataFrame, pages: DataFrame, rules
 
 def tokenized_request_rows(snapshot_requests: DataFrame, pages: DataFrame, rules: SuffixRules,
                            snap: Snapshot = DEFAULT_SNAPSHOT, top_rank: int = TOP_RANK) -> DataFrame:
-    """Requests on top publishers joined to each matching top page row (carrying its
-    rank), with ``third_party_domain`` and the token array; a request without tokens
+    """Requests on top publishers joined to each matching top page row of their own date and
+    client (carrying its rank), with ``third_party_domain`` and the token array; a request without tokens
     keeps one row with NULL token fields, so its domain still counts."""
     top = broadcast_if_small(top_publishers(pages, rules, snap, top_rank))
     reqs = requests_with_publisher(snapshot_requests, rules)
-    joined = reqs.join(top, "publisher")
-    rows = joined.select("request_id", "rank", "publisher", "url",
+    joined = reqs.join(top, ["date", "client", "publisher"])
+    rows = joined.select("date", "client", "request_id", "rank", "publisher", "url",
                          request_domain("url").alias("third_party_domain"),
                          F.explode_outer(all_tokens()).alias("t"))
-    rows = rows.select("request_id", "rank", "publisher", "url", "third_party_domain",
+    rows = rows.select("date", "client", "request_id", "rank", "publisher", "url", "third_party_domain",
                        "t.token_type", "t.token_name", "t.token_value")
     return with_encodings(rows)
 
 
 TOKENIZED_COLUMNS = ["request_id", "rank", "publisher", "url", "third_party_domain", "token_type",
                      "token_name", "token_value", "base64_token", "md5_token", "sha1_token"]
+# The written token table. Declared, since a snapshot without tokens leaves no file to read it from.
+TOKEN_TABLE = "date date, client string, rank long, request_id long, " + ", ".join(
+    f"{c} string" for c in TOKENIZED_COLUMNS if c not in ("request_id", "rank"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlscope.operators.domains import SuffixRules
-from crawlscope.sources.crawl import CrawlTables
+from crawlscope.sources.crawl import CatalogTables, CrawlTables, read_request_parents
 
 
-def tables(data_dir: str) -> CrawlTables:
-    return CrawlTables.in_dir(data_dir)
+def tables(data_dir: str | CatalogTables) -> CrawlTables | CatalogTables:
+    return data_dir if isinstance(data_dir, CatalogTables) else CrawlTables.in_dir(data_dir)
 
 
 def rules(spark: SparkSession, data_dir: str) -> SuffixRules:
@@ -20,5 +20,9 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables(data_dir).pages(spark)
 
 
+def request_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_request_parents(spark, f"{data_dir.rstrip('/')}/request_parents.parquet")
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables(data_dir).requests(spark)

@@ -1,7 +1,8 @@
 """Identifier-token and cookie-syncing jobs over the crawl's requests.
 
 Snapshot defaults: date 2024-06-01, desktop, requests made by root pages;
-publishers are those with a page ranked at or under 1 000 in that snapshot.
+publishers are those with a page ranked at or under 1 000 in that snapshot. Jobs that match
+tokens take ``token_table``, the path of a token table to share (see ``materialise_tokenized``).
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crawlscope.functions.urls import host_of_url, request_domain
 from crawlscope.operators.domains import with_registrable_domain
-from crawlscope.operators import cookiesync as cs, graph, tokens as tk
+from crawlscope.operators import cookiesync as cs, graph, sites, tokens as tk
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, TOP_RANK, Snapshot, request_snapshot as select_requests
-from crawlscope.plans.common import pages, requests, rules
+from crawlscope.plans.common import pages, request_parents, requests, rules
 from crawlscope.session import new_work_path, path_exists
 
 
@@ -58,59 +59,68 @@ def top_publisher_requests(spark: SparkSession, data_dir: str, snap: Snapshot =
 
 def materialise_tokenized(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
                           top_rank: int = TOP_RANK, path: str | None = None) -> DataFrame:
-    """Write the tokenized requests (one row per token; requests without tokens as one
-    row with NULL token fields) to ``path`` (default: a new folder under the shared
-    checkpoint folder) and return the table read back. A table that is at ``path``
-    already is used as it is, so that several jobs can share one."""
-    if path and path_exists(spark, path):
-        return spark.read.parquet(path)
-    r = rules(spark, data_dir)
-    reqs = select_requests(requests(spark, data_dir), snap)
-    rows = tk.tokenized_request_rows(reqs, pages(spark, data_dir), r, snap, top_rank)
+    """Tokens of the snapshot's requests on top publishers (one row per token; requests without
+    tokens as one row with NULL token fields), as a written table kept apart by date and client.
+
+    Without ``path`` the table is a new folder under the shared checkpoint folder. A table that
+    is complete at ``path`` is read instead of written, so that the matching jobs of all its
+    snapshots can share one: write it once with a snapshot whose date and client are None."""
     target = path or new_work_path(spark, "tokenized-requests")
-    rows.write.parquet(target)
-    return spark.read.parquet(target)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        reqs = select_requests(requests(spark, data_dir), snap)
+        rows = tk.tokenized_request_rows(reqs, pages(spark, data_dir), rules(spark, data_dir), snap, top_rank)
+        rows.write.mode("append").partitionBy("date", "client").parquet(target)
+    table = spark.read.schema(tk.TOKEN_TABLE).parquet(target)
+    return table.where(snap.with_(root_only=False).request_condition())
 
 
 def tokenized_requests(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
-                       top_rank: int = TOP_RANK) -> DataFrame:
+                       top_rank: int = TOP_RANK,
+                       token_table: str | None = None) -> DataFrame:
     """Tokens of requests on top publishers with their encoded forms (written table)."""
-    t = materialise_tokenized(spark, data_dir, snap, top_rank)
+    t = materialise_tokenized(spark, data_dir, snap, top_rank, token_table)
     return t.where(F.col("token_value").isNotNull()).select(*tk.TOKENIZED_COLUMNS)
 
 
 def token_matches(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
-                  top_rank: int = TOP_RANK) -> DataFrame:
-    return cs.token_matches(materialise_tokenized(spark, data_dir, snap, top_rank))
+                  top_rank: int = TOP_RANK,
+                  token_table: str | None = None) -> DataFrame:
+    return cs.token_matches(materialise_tokenized(spark, data_dir, snap, top_rank, token_table))
 
 
 def cookie_sync_chains(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
-                       top_rank: int = TOP_RANK) -> DataFrame:
+                       top_rank: int = TOP_RANK,
+                       token_table: str | None = None) -> DataFrame:
     """Per publisher and identifier value: domains and channels sharing it."""
-    return cs.cookie_sync_chains(materialise_tokenized(spark, data_dir, snap, top_rank))
+    return cs.cookie_sync_chains(materialise_tokenized(spark, data_dir, snap, top_rank, token_table))
 
 
 def cookie_sync_matched_only(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
-                             top_rank: int = TOP_RANK) -> DataFrame:
-    return cs.cookie_sync_matched_only(cs.sharing_channels(materialise_tokenized(spark, data_dir, snap, top_rank)))
+                             top_rank: int = TOP_RANK,
+                             token_table: str | None = None) -> DataFrame:
+    return cs.cookie_sync_matched_only(cs.sharing_channels(materialise_tokenized(spark, data_dir, snap, top_rank, token_table)))
 
 
-def sync_domain_pairs(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_domain_pairs(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
+def sync_domain_pairs(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                      token_table: str | None = None) -> DataFrame:
+    return cs.sync_domain_pairs(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap, path=token_table)))
 
 
-def sync_by_encoding(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_by_encoding(materialise_tokenized(spark, data_dir, snap))
+def sync_by_encoding(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                     token_table: str | None = None) -> DataFrame:
+    return cs.sync_by_encoding(materialise_tokenized(spark, data_dir, snap, path=token_table))
 
 
 def sync_prevalence_by_publisher(spark: SparkSession, data_dir: str,
-                                 snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_prevalence_by_publisher(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
+                                 snap: Snapshot = DEFAULT_SNAPSHOT,
+                                 token_table: str | None = None) -> DataFrame:
+    return cs.sync_prevalence_by_publisher(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap, path=token_table)))
 
 
 def sync_prevalence_by_third_party(spark: SparkSession, data_dir: str,
-                                   snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
-    return cs.sync_prevalence_by_third_party(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
+                                   snap: Snapshot = DEFAULT_SNAPSHOT,
+                                   token_table: str | None = None) -> DataFrame:
+    return cs.sync_prevalence_by_third_party(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap, path=token_table)))
 
 
 def _top_request_tokens(spark, data_dir, snap, top_rank) -> DataFrame:
@@ -141,17 +151,19 @@ def approx_sync_tokens_by_domain(spark: SparkSession, data_dir: str, lg_k: int =
                  F.count(F.lit(1)).alias("tokens")))
 
 
-def sync_domain_components(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+def sync_domain_components(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                           token_table: str | None = None) -> DataFrame:
     """Groups of domains linked by shared identifiers across all publishers."""
-    pairs = cs.sync_domain_pairs(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap)))
+    pairs = cs.sync_domain_pairs(cs.sharing_domains(materialise_tokenized(spark, data_dir, snap, path=token_table)))
     comp = graph.connected_components(pairs, "domain_a", "domain_b")
     return comp.select(F.col("node").alias("domain"), "component", "size")
 
 
-def sync_hops_from_publisher(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+def sync_hops_from_publisher(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                             token_table: str | None = None) -> DataFrame:
     """Per publisher: sharing steps from its first-party hosts to each domain."""
     r = rules(spark, data_dir)
-    matches = cs.sharing_domains(materialise_tokenized(spark, data_dir, snap))
+    matches = cs.sharing_domains(materialise_tokenized(spark, data_dir, snap, path=token_table))
     edges = cs.sync_edges(matches)
     start = cs.start_domains(matches, r).select("publisher", F.col("domain").alias("node"))
     hops = graph.hops_from_start(edges, start, "publisher")
@@ -180,3 +192,34 @@ def sync_chain_links(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAUL
     """Who passes identifiers to whom: directed links between consecutive domains of
     the identifier chains, with how many pages and publishers show each link."""
     return cs.sync_chain_links(sync_chains(spark, data_dir, snap, top_rank))
+
+
+def cookie_sync_trend(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT,
+                      token_table: str | None = None) -> DataFrame:
+    """Per crawl snapshot: the share of publishers on which an identifier reaches a second domain.
+    Writes one token table of all snapshots, which the other matching jobs can read too."""
+    every = snap.with_(date=None, client=None)
+    return cs.sync_trend(materialise_tokenized(spark, data_dir, every, path=token_table))
+
+
+def _site_requests(spark: SparkSession, data_dir: str, snap: Snapshot, keep: list[str]) -> DataFrame:
+    return sites.site_requests(select_requests(requests(spark, data_dir), snap), rules(spark, data_dir), keep)
+
+
+def cross_site_identifiers(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Third parties that receive the same identifier on several sites."""
+    reqs = _site_requests(spark, data_dir, snap, ["request_id", "url", "request_headers"])
+    return sites.cross_site_identifiers(reqs)
+
+
+def cookie_inventory(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Cookies that each domain sets: on how many sites, as first or third party, for how long."""
+    cookies = sites.cookies_set(select_requests(requests(spark, data_dir), snap))
+    return sites.cookie_inventory(sites.site_requests(cookies, rules(spark, data_dir), ["cookies"]))
+
+
+def hidden_third_parties(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Third parties that sites load only because other third parties bring them in."""
+    reqs = select_requests(requests(spark, data_dir), snap).select("request_id", "page", "url")
+    reqs = sites.site_requests(reqs.dropDuplicates(["request_id"]), rules(spark, data_dir), ["request_id", "page"])
+    return sites.hidden_third_parties(reqs, request_parents(spark, data_dir))

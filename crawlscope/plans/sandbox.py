@@ -46,6 +46,13 @@ def wellknown_candidates(spark: SparkSession, data_dir: str, snap: Snapshot = DE
     return wk.wellknown_candidates(select_pages(pages(spark, data_dir), snap))
 
 
+def attestation_check(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Which third parties that use browser-privacy APIs have an attestation file, and which
+    attested domains use none."""
+    features = usage_ops.feature_rows(_usage(spark, data_dir, snap))
+    return wk.attestation_check(features, wellknown_flags(spark, data_dir, snap), rules(spark, data_dir))
+
+
 def _usage(spark, data_dir, snap=DEFAULT_SNAPSHOT, keep=None) -> DataFrame:
     return usage_ops.api_usage(select_pages(pages(spark, data_dir), snap), rules(spark, data_dir), keep=keep)
 

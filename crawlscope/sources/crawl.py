@@ -1,9 +1,9 @@
 """Readers for the crawl tables.
 
-A table is a Parquet path: a single file or a folder, optionally laid out in
-``date=.../client=...`` partitions. Filters on ``date``/``client`` then prune
-partitions, and filters on ``rank``/``is_root_page`` reach the Parquet reader
-as pushed filters.
+A table is a Parquet path (a single file or a folder, optionally laid out in
+``date=.../client=...`` partitions) or a table of the session's catalog. Filters on
+``date``/``client`` then prune partitions, and filters on ``rank``/``is_root_page``
+reach the Parquet reader as pushed filters.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlscope.sources.schemas import PAGES, REQUESTS, SUFFIX_RULES
+from crawlscope.sources.schemas import PAGES, REQUEST_PARENTS, REQUESTS, SUFFIX_RULES
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +27,10 @@ def read_suffix_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUFFIX_RULES).parquet(path)
 
 
+def read_request_parents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REQUEST_PARENTS).parquet(path)
+
+
 @dataclass(frozen=True)
 class CrawlTables:
     """Locations of the three input tables, by default ``<dir>/<name>.parquet``."""
@@ -49,3 +53,20 @@ class CrawlTables:
 
     def suffix_rules(self, spark: SparkSession) -> DataFrame:
         return read_suffix_rules(spark, self.suffix_rules_path)
+
+
+@dataclass(frozen=True)
+class CatalogTables:
+    """The same tables by their names in the session's catalog, all in one ``database``.
+    Jobs take it in place of a data folder."""
+
+    database: str
+
+    def pages(self, spark: SparkSession) -> DataFrame:
+        return spark.table(f"{self.database}.crawl_pages")
+
+    def requests(self, spark: SparkSession) -> DataFrame:
+        return spark.table(f"{self.database}.crawl_requests")
+
+    def suffix_rules(self, spark: SparkSession) -> DataFrame:
+        return spark.table(f"{self.database}.suffix_rules")

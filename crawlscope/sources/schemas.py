@@ -35,6 +35,12 @@ REQUESTS = T.StructType([
     T.StructField("crawled_at", T.TimestampType()),
 ])
 
+# The request whose redirect or script started a request.
+REQUEST_PARENTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("parent_id", T.LongType()),
+])
+
 # Public-suffix rules: kind 0 exact ("co.uk"), 1 wildcard ("*.ck"), 2 exception ("!www.ck").
 SUFFIX_RULES = T.StructType([
     T.StructField("rule", T.StringType()),
