@@ -24,9 +24,9 @@ from crawlscope.operators.graph import connected_components
 
 # Shingles moved to the end of the order. The list only saves work: with any order the
 # result is the same.
-COMMON_SHINGLES = 1 << 17
-# Times a shingle must stand in one batch of documents to be counted.
-COMMON_IN_BATCH = 8
+COMMON_SHINGLES = 1 << 19
+# Documents that must hold a shingle for it to be moved.
+COMMON_FROM = 8
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,16 +45,22 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text, np.arange(len(counts) + 1))
 
 
-def _common(size: int):
-    """text batches -> shingles that many documents of the batch hold, with their number."""
+def _countable(size: int, percent: int):
+    """text batches -> shingles that can be among the first of a set, with the number of texts
+    that hold them. The order starts with small hashes, so large ones are counted only where a
+    batch has many of them; a third more than the length of a prefix is counted in any case, since
+    moving common shingles lets others in."""
+    last = np.uint64((100 - percent) * 4 / 300 * 2.0 ** 64) if percent > 25 else np.uint64(2 ** 64 - 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0)
-            found = [_shingles(split_words(texts.slice(a, b - a), lower=True), size)[0] for a, b in text_slices(texts)]
-            hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])],
-                                             ["shingle", "n"])
+            found = [np.zeros(0, np.uint64)]
+            for a, b in text_slices(texts):
+                found.append(_shingles(split_words(texts.slice(a, b - a), lower=True), size)[0])
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            kept = (hashes <= last) | (counts >= COMMON_FROM)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), pa.array(counts[kept])], ["shingle", "n"])
     return run
 
 
@@ -194,8 +200,9 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     rows without an id get no class, and those sharing an id share their links.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    common = (docs.select("text").mapInArrow(_common(shingle_words), "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    common = (docs.select("text").mapInArrow(_countable(shingle_words, percent), "shingle long, n long")
+              .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_FROM)
+              .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
     last = common["shingle"].to_numpy().view(np.uint64)[::-1].copy()
 
     schema = docs.select("id", *(F.lit(0).cast("long").alias(c) for c in ("n", "set_a", "set_b", "grp")),
