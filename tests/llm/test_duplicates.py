@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from crawlscope.llm.near_duplicates import near_duplicate_classes
@@ -32,6 +33,17 @@ def test_shared_passages_cover_the_repeated_words(corpus, docs):
     assert got == want
 
 
+def test_shared_passages_of_many_edited_copies_are_whole(spark):
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(200)]
+    copies = [(k, " ".join(f"x{draw.randrange(10**6)}" if draw.random() < 0.05 else w for w in base)) for k in range(1000)]
+    _, want = covered(copies, 50)
+    got = {i: set() for i in want}
+    for r in shared_passages(spark.createDataFrame(copies, "doc_id long, text string"), 50).collect():
+        got[r.doc_id].update(range(r.start, r.stop))
+    assert got == want
+
+
 def test_near_duplicate_classes_are_exact(corpus, docs):
     sets = {}
     for i, t in corpus:
