@@ -3,7 +3,8 @@
 What patterns of characters find seeds a bootstrap. The word before a seed becomes a
 lexical pattern; patterns are scored by the identifiers they introduce and identifiers by
 the patterns that introduce them, in turn. Whatever else a trusted pattern introduces is
-taken for an identifier too, such as an account key of a form nobody has described.
+taken for an identifier too, such as an account key of a form nobody has described, and is
+a seed for further patterns, until no more are found.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ def spans_of(text: Column, pattern: str, keep, context: bool = False) -> Column:
             end = start + F.char_length(value)
             span = [start.alias("start"), end.alias("end"), value.alias("value")]
             if context:
-                span.append(F.lower(F.regexp_extract(F.right(gap, F.lit(80)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)).alias("before"))
+                # The word before may be a match itself.
+                ahead = F.concat(F.coalesce(F.get(matches, i - 1), F.lit("")), gap)
+                span.append(F.lower(F.regexp_extract(F.right(ahead, F.lit(80)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)).alias("before"))
             return F.struct(end.alias("at"), F.when(keep(value), F.concat(s["found"], F.array(F.struct(*span)))).otherwise(s["found"]).alias("found"))
 
         kind = "struct<start:int,end:int,value:string" + (",before:string>" if context else ">")
@@ -88,8 +91,24 @@ def known_forms(text: Column) -> Column:
 
 
 def trusted_contexts(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Words ``before`` that reliably introduce identifiers, from (before, value, seed)."""
+    """Words ``before`` that reliably introduce identifiers, from (before, value, seed).
+
+    What trusted words introduce joins the seeds, until that makes no further word trusted."""
     edges = staged(mentions.where("before != ''").groupBy("before", "value").agg(F.max("seed").alias("seed")), "identifier-graph")
+    seeded, known = edges, 0
+    while True:
+        trusted = staged(_trusted_by(seeded, rounds), "identifier-contexts")
+        count = trusted.count()
+        if count == known:
+            return trusted
+        known = count
+        found = edges.join(trusted, "before", "left_semi").select("value").distinct().withColumn("found", F.lit(True))
+        seeded = staged(edges.join(found, "value", "left").select(
+            "before", "value", (F.col("seed") | F.coalesce("found", F.lit(False))).alias("seed")), "identifier-seeds")
+
+
+def _trusted_by(edges: DataFrame, rounds: int) -> DataFrame:
+    """Words ``before`` that the seeds among ``edges`` make trusted."""
     belief = edges.select("before", "value", "seed", F.col("seed").cast("double").alias("belief"))
     for _ in range(rounds):
         patterns = staged(belief.groupBy("before").agg(F.avg("belief").alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds")),
@@ -115,7 +134,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), known_forms(text).alias("known"),
         spans_of(text, WITH_DIGIT, lambda v: F.length(v) >= SHORTEST, context=True).alias("mentions")), "personal-data")
     mentions = rows.select("row", "known", F.explode("mentions").alias("m")).select(
-        "row", "m.*", F.exists("known", lambda k: (k["start"] < F.col("m.end")) & (k["end"] > F.col("m.start"))).alias("seed"))
+        "row", "m.*", F.exists("known", lambda k: (k["start"] < F.col("m.end")) & (k["end"] > F.col("m.start"))).alias("seed"),
+        F.exists("known", lambda k: (k["start"] < F.col("m.start")) & (k["end"] > F.col("m.start"))).alias("inner"))
+    # Within an identifier of several words, the word before is a part of it and introduces nothing.
+    mentions = mentions.withColumn("before", F.when(F.col("inner"), "").otherwise(F.col("before")))
     contexts = trusted_contexts(mentions)
     span = F.struct("start", F.lit(len(KINDS)).alias("order"), "end", F.lit(CONTEXT).alias("kind"))
     more = mentions.where("NOT seed").join(contexts, "before").groupBy("row").agg(F.collect_list(span).alias("more"))

@@ -80,6 +80,25 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     assert got[0] == "write to contact: <EMAIL> today" and got[9] == "then contact: <CONTEXT> said" and got[10] == rows[10]
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Addresses and keys are made up for the test.
+    rows = [f"contact: user{i}@mail.test" for i in range(20)]
+    rows += [f"{word} key-{i}aa88" for word, keys in (("contact:", range(10, 16)), ("account:", range(10, 22)), ("login", range(16, 26)))
+             for i in keys]
+    rows += ["version: key-10aa88"] + [f"version: 2.0.{i}-beta" for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert got == {i: ["email"] if "@" in t else [] if t.startswith("version:") else ["context"] for i, t in enumerate(rows)}
+
+
+def test_a_context_may_hold_a_digit(spark):
+    # Addresses and keys are made up for the test.
+    rows = [f"line2: user{i}@mail.test" for i in range(9)] + ["line2: key-77aa88", "see line2:\tkey-78aa88", "+1 (555) 123-4567 key-79aa88"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert [got[i] for i in (9, 10, 11)] == [[("context", 7, 17)], [("context", 11, 21)], [("phone", 0, 17)]]
+
+
 def test_quality_statistics_and_verdicts(corpus, docs, odd_docs, no_docs):
     text = dict(corpus)
     for r in judge_quality(docs).collect():
