@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
-from crawlscope.llm import toxicity
+from crawlscope.llm import subword_quality, toxicity
 from crawlscope.llm.byte_bpe import decode, encode, ranks_in
 from crawlscope.llm.near_duplicates import near_duplicate_classes
 from crawlscope.llm.passages import remove_repeated_passages
@@ -16,6 +16,7 @@ from crawlscope.llm.quality import judge_quality
 from crawlscope.llm.shards import balanced_shards
 from crawlscope.llm.suffixes import shared_passages
 from crawlscope.llm.token_rollups import changes_between, commit, totals
+from crawlscope.llm.whitening import whitened_embeddings
 from crawlscope.session import new_work_path
 
 
@@ -101,3 +102,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share, by document and word position."""
     return shared_passages(table(spark, data_dir, "documents"), 50)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document by a classifier that has not seen the labels of a held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = table(spark, data_dir, "documents")
+    model = subword_quality.train(documents, table(spark, data_dir, "labels").where(~held_out))
+    return subword_quality.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 32 strongest components of all embeddings, one row for each of them."""
+    found, model = whitened_embeddings(table(spark, data_dir, "embeddings"), 32)
+    explained = F.lit(model.explained.tolist()) if len(model.explained) else F.array().cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
