@@ -250,3 +250,28 @@ def feature_count_quantiles(counts_by_publisher: DataFrame, accuracy: int = 10_0
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("feature", "n", *[F.col("q")[i].cast("long").alias(name)
                                       for i, name in enumerate(["p25", "p50", "p75", "p99"])]))
+
+
+def adoption_changes(panel: DataFrame, features: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per client, date and feature: sites that took it up, kept it or gave it up since the date before.
+
+    ``dates`` has the (client, date) of all crawls, ``panel`` the (client, date, site) that were
+    measured, and ``features`` the (client, date, site, feature) in use. Only sites measured on both
+    dates are compared."""
+    before = F.lag("date").over(Window.partitionBy("client").orderBy("date"))
+    steps = F.broadcast(dates.distinct().withColumn("previous_date", before).where("previous_date IS NOT NULL"))
+    earlier = panel.distinct().withColumnRenamed("date", "previous_date")
+    both = panel.distinct().join(steps, ["client", "date"]).join(earlier, ["client", "previous_date", "site"])
+    sizes = both.groupBy("client", "date").agg(F.count(F.lit(1)).alias("panel"))
+    # A site's use counts towards the step that ends on its date and the one that begins there.
+    now = features.distinct().join(steps, ["client", "date"]).withColumn("later", F.lit(True))
+    then = (features.distinct().withColumnRenamed("date", "previous_date").join(steps, ["client", "previous_date"])
+            .withColumn("later", F.lit(False)))
+    used = (now.unionByName(then).join(both, ["client", "date", "previous_date", "site"], "left_semi")
+            .groupBy("client", "date", "previous_date", "site", "feature")
+            .agg(F.bool_or("later").alias("later"), F.bool_or(~F.col("later")).alias("sooner")))
+    counts = used.groupBy("client", "date", "previous_date", "feature").agg(
+        F.count_if(F.col("later") & F.col("sooner")).alias("kept"), F.count_if(~F.col("sooner")).alias("started"),
+        F.count_if(~F.col("later")).alias("stopped"))
+    return counts.join(F.broadcast(sizes), ["client", "date"]).select(
+        "client", "date", "feature", "previous_date", "panel", "kept", "started", "stopped")

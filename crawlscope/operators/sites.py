@@ -7,6 +7,8 @@ requested URL, both in lower case; NULL where no suffix rule gives one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crawlscope.functions.urls import host_of_url
@@ -68,26 +70,29 @@ def cookie_inventory(requests: DataFrame) -> DataFrame:
                  F.max("max_age").alias("max_age")))
 
 
-def _above(requests: DataFrame, parents: DataFrame) -> DataFrame:
-    """``(request_id, depth, low, high)``: how many requests stand above each one in its inclusion
-    tree, and the first and last name of the third parties among them (NULL if none). The two names
-    tell whether a third party other than a given one is there, so no list of them is kept.
+def _third_party() -> Column:
+    """A request's domain, where that isn't the site's own."""
+    return F.when(F.col("domain") != F.col("site"), F.col("domain"))
+
+
+def _above(requests: DataFrame, parents: DataFrame, facts: dict[str, tuple[Column, Callable]]) -> DataFrame:
+    """``(request_id, facts...)`` gathered from all requests above each one in its inclusion tree. Each
+    of ``facts`` has its value for one request above, from that one's site and domain, and a function
+    that joins the values of two stretches of the tree, the upper of which may be NULL.
 
     Each round doubles the stretch of the tree a request has seen, so a chain of n requests takes
     log2(n) rounds. Requests that have seen all above them rest."""
-    foreign = F.when(F.col("domain") != F.col("site"), F.col("domain"))
-    upper = requests.select(F.col("request_id").alias("next"), "page", foreign.alias("low"))
+    upper = requests.select(F.col("request_id").alias("next"), "page", *(value.alias(name) for name, (value, _) in facts.items()))
     links = (requests.select("request_id", "page").join(parents.where("parent_id < request_id"), "request_id")
-             .withColumnRenamed("parent_id", "next").join(upper, ["next", "page"])
-             .select("request_id", "next", F.lit(1).alias("depth"), "low", F.col("low").alias("high")))
+             .withColumnRenamed("parent_id", "next").join(upper, ["next", "page"]).select("request_id", "next", *facts))
     shared_dir(requests.sparkSession)
     links = links.checkpoint()
     while not (climbing := links.where("next IS NOT NULL")).isEmpty():
         further = links.select(F.col("request_id").alias("next"), F.col("next").alias("after"),
-                               F.col("depth").alias("more"), F.col("low").alias("low2"), F.col("high").alias("high2"))
+                               *(F.col(name).alias(f"{name}_above") for name in facts))
         seen = climbing.join(further, "next", "left").select(
-            "request_id", F.col("after").alias("next"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.least("low", "low2").alias("low"), F.greatest("high", "high2").alias("high"))
+            "request_id", F.col("after").alias("next"),
+            *(joined(F.col(name), F.col(f"{name}_above")).alias(name) for name, (_, joined) in facts.items()))
         links = links.where("next IS NULL").unionByName(seen).checkpoint()
     return links.drop("next")
 
@@ -97,9 +102,34 @@ def hidden_third_parties(requests: DataFrame, parents: DataFrame) -> DataFrame:
     and the most requests above one of them. ``requests`` has each request once, with page, site and
     domain; ``parents`` names the request that started one, which counts if it is of the same page."""
     requests = requests.where("site IS NOT NULL")
-    known = requests.where("domain != site").join(_above(requests, parents), "request_id", "left")
+    # The first and last name of the third parties above tell whether one other than a given one is
+    # there, so no list of them is kept.
+    above = _above(requests, parents, {"depth": (F.lit(1), lambda near, far: near + F.coalesce(far, F.lit(0))),
+                                       "low": (_third_party(), F.least), "high": (_third_party(), F.greatest)})
+    known = requests.where("domain != site").join(above, "request_id", "left")
     brought_in = F.coalesce((F.col("low") != F.col("domain")) | (F.col("high") != F.col("domain")), F.lit(False))
     per_site = known.groupBy("domain", "site").agg(F.bool_and(brought_in).alias("hidden"), F.max("depth").alias("depth"))
     return per_site.groupBy("domain").agg(
         F.count(F.lit(1)).alias("sites"), F.count_if("hidden").alias("hidden_sites"),
         F.coalesce(F.max("depth"), F.lit(0)).alias("max_depth"))
+
+
+def blocking_impact(requests: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per third party: its sites and requests, and what goes when it is blocked on all sites but its
+    own: its requests with all they bring in, each counted once, and those of them that go to the
+    site's own domain. ``requests`` and ``parents`` are as in :func:`hidden_third_parties`."""
+    requests = requests.where("site IS NOT NULL")
+
+    def both(near: Column, far: Column) -> Column:
+        return F.array_union(near, F.coalesce(far, F.array().cast("array<string>")))
+
+    # Third parties at or above each request: as many as its page talks to at most.
+    own = F.array_compact(F.array(_third_party()))
+    above = _above(requests, parents, {"names": (own, both)})
+    gone = requests.join(above, "request_id", "left").select("site", "domain", F.explode(both(own, F.col("names"))).alias("blocked"))
+    per_site = gone.groupBy("blocked", "site").agg(
+        F.count_if(F.col("domain") == F.col("blocked")).alias("own"), F.count(F.lit(1)).alias("removed"),
+        F.count_if(F.col("domain") == F.col("site")).alias("first_party"))
+    return per_site.groupBy(F.col("blocked").alias("domain")).agg(
+        F.count(F.lit(1)).alias("sites"), F.sum("own").alias("own_requests"), F.sum("removed").alias("removed_requests"),
+        F.sum("first_party").alias("removed_first_party"))

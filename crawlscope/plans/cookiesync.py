@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crawlscope.functions.urls import host_of_url, request_domain
 from crawlscope.operators.domains import with_registrable_domain
-from crawlscope.operators import cookiesync as cs, graph, sites, tokens as tk
+from crawlscope.operators import cookiesync as cs, endpoints, graph, sites, syncing, tokens as tk
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, TOP_RANK, Snapshot, request_snapshot as select_requests
 from crawlscope.plans.common import pages, request_parents, requests, rules
 from crawlscope.session import new_work_path, path_exists
@@ -218,8 +218,30 @@ def cookie_inventory(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAUL
     return sites.cookie_inventory(sites.site_requests(cookies, rules(spark, data_dir), ["cookies"]))
 
 
+def _request_tree(spark: SparkSession, data_dir: str, snap: Snapshot) -> DataFrame:
+    """Each request of the snapshot once, with its page, site and domain."""
+    reqs = select_requests(requests(spark, data_dir), snap).select("request_id", "page", "url")
+    return sites.site_requests(reqs.dropDuplicates(["request_id"]), rules(spark, data_dir), ["request_id", "page"])
+
+
 def hidden_third_parties(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
     """Third parties that sites load only because other third parties bring them in."""
-    reqs = select_requests(requests(spark, data_dir), snap).select("request_id", "page", "url")
-    reqs = sites.site_requests(reqs.dropDuplicates(["request_id"]), rules(spark, data_dir), ["request_id", "page"])
-    return sites.hidden_third_parties(reqs, request_parents(spark, data_dir))
+    return sites.hidden_third_parties(_request_tree(spark, data_dir, snap), request_parents(spark, data_dir))
+
+
+def blocking_impact(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """What disappears from sites when a third party is blocked, with all that its requests bring in."""
+    return sites.blocking_impact(_request_tree(spark, data_dir, snap), request_parents(spark, data_dir))
+
+
+def smallest_blocklist(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT, percent: int = 80) -> DataFrame:
+    """The shortest list of domains to block so that ``percent`` of all identifier sharing stops."""
+    reqs = _site_requests(spark, data_dir, snap, ["url", "request_headers"])
+    return syncing.smallest_blocklist(syncing.syncs(syncing.received_values(reqs, ["site"])), percent)
+
+
+def tracking_endpoints(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT, most: int = 20) -> DataFrame:
+    """URL patterns under which third parties are called, to write filter rules from."""
+    reqs = select_requests(requests(spark, data_dir), snap).select("request_id", "page", "url", "request_headers")
+    reqs = sites.site_requests(reqs.dropDuplicates(["request_id"]), rules(spark, data_dir), ["url", "request_headers"])
+    return endpoints.tracking_endpoints(endpoints.third_party_paths(reqs), most)

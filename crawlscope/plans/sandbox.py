@@ -12,7 +12,7 @@ from crawlscope.functions.metrics import metrics_ok, parse_metrics, usage_map, u
     RELATED_WEBSITE_SET, ATTESTATIONS
 from crawlscope.functions.urls import host_of_url
 from crawlscope.operators import adoption, clusters, usage as usage_ops, wellknown as wk
-from crawlscope.operators.domains import registrable_domains_of_hosts
+from crawlscope.operators.domains import registrable_domains_of_hosts, with_registrable_domain
 from crawlscope.operators.joins import broadcast_if_small
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, Snapshot, page_snapshot as select_pages
 from crawlscope.plans.common import pages, requests, rules
@@ -204,3 +204,16 @@ def third_party_clusters(spark: SparkSession, data_dir: str, k: int = clusters.D
                          snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
     """Third parties grouped into k behaviour clusters by their feature-use profiles."""
     return clusters.cluster_third_parties(privacy_features(spark, data_dir, snap), k=k)
+
+
+def adoption_changes(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Features that sites took up, kept or gave up from one crawl to the next, by client."""
+    r, crawled = rules(spark, data_dir), pages(spark, data_dir)
+    snap_pages = select_pages(crawled, snap.with_(date=None, client=None))
+    measured = snap_pages.where(metrics_ok(parse_metrics("custom_metrics"))).select("client", "date", "page")
+    panel = with_registrable_domain(measured, host_of_url("page"), r, out="site")
+    used = usage_ops.privacy_features(usage_ops.api_usage(snap_pages, r, keep=["client", "date"]), ["client", "date"])
+
+    def sites(df: DataFrame, site: str, *keep: str) -> DataFrame:
+        return df.select("client", "date", F.lower(site).alias("site"), *keep).where("site IS NOT NULL")
+    return adoption.adoption_changes(sites(panel, "site"), sites(used, "publisher", "feature"), crawled.select("client", "date"))
