@@ -27,6 +27,8 @@ from crawlscope.operators.graph import connected_components
 COMMON_SHINGLES = 1 << 19
 # Documents that must hold a shingle for it to be moved.
 COMMON_FROM = 8
+# Shingles counted at once in a task, which bounds its memory.
+COUNTED_AT_ONCE = 1 << 20
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,20 +49,28 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _countable(size: int, percent: int):
     """text batches -> shingles that can be among the first of a set, with the number of texts
-    that hold them. The order starts with small hashes, so large ones are counted only where a
-    batch has many of them; a third more than the length of a prefix is counted in any case, since
+    that hold them. The order starts with small hashes, so large ones are counted only where many
+    texts in a row have them; a third more than the length of a prefix is counted in any case, since
     moving common shingles lets others in."""
     last = np.uint64((100 - percent) * 4 / 300 * 2.0 ** 64) if percent > 25 else np.uint64(2 ** 64 - 1)
 
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+        kept = (hashes <= last) | (counts >= COMMON_FROM)
+        return pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), pa.array(counts[kept])], ["shingle", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             texts = batch.column(0)
-            found = [np.zeros(0, np.uint64)]
             for a, b in text_slices(texts):
                 found.append(_shingles(split_words(texts.slice(a, b - a), lower=True), size)[0])
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            kept = (hashes <= last) | (counts >= COMMON_FROM)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), pa.array(counts[kept])], ["shingle", "n"])
+                held += len(found[-1])
+                if held >= COUNTED_AT_ONCE:
+                    yield counted(found)
+                    found, held = [], 0
+        if found:
+            yield counted(found)
     return run
 
 
