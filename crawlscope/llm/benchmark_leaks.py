@@ -8,6 +8,7 @@ stretches of text are searched side by side, as numpy arrays.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.staging import staged
 from crawlscope.llm.wordhash import NOT_ALPHANUMERIC, Words, mix, split_words, text_slices
 
 # Benchmark text sent to the executors at once; more is searched for in several passes.
@@ -127,26 +129,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_
     of the words inside any occurrence, from 0, ascending) and ``items`` (ids of the items
     found, as sorted strings). A null text has no words. The documents are not shuffled
     unless the benchmark exceeds ``pass_bytes`` of text: then they are searched once for each
-    such portion, and rows sharing an id are merged into one.
+    such portion, with the same result. Repeated rows stay, and ids may be null or shared.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
              .filter("item IS NOT NULL AND text IS NOT NULL"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // pass_bytes) or 1
+    if passes > 1:
+        # Each row gets a number of its own, by which the passes' results are put together.
+        docs = staged(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "numbered-texts")
     schema = docs.select("id", F.lit(0).cast("long").alias("n_words"), F.array(F.lit(0)).alias("hit_words"),
                          F.array(F.lit("")).alias("items")).schema
-    parts = []
-    for k in range(passes):
+
+    def searched(k: int) -> DataFrame:
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).toArrow().combine_chunks()
         texts = part["text"].combine_chunks() if len(part) else pa.array([], pa.string())
-        parts.append(docs.mapInArrow(_search(passages_of(texts, window), part["item"].to_pylist()), schema))
-    found = parts[0]
-    if passes > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.groupBy("id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return found.withColumnRenamed("id", id_col)
+        return docs.mapInArrow(_search(passages_of(texts, window), part["item"].to_pylist()), schema)
+
+    if passes == 1:
+        return searched(0).withColumnRenamed("id", id_col)
+    # One portion's passages are in memory at a time.
+    parts = [staged(searched(k), "benchmark-leaks") for k in range(passes)]
+    found = functools.reduce(DataFrame.unionByName, parts).groupBy("id").agg(
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return found.select(F.col("id.id").alias(id_col), "n_words", "hit_words", "items")
