@@ -74,20 +74,35 @@ class FactorisationMachine:
 
 def _telling_buckets(row: np.ndarray, bucket: np.ndarray, label: np.ndarray) -> np.ndarray:
     """The buckets that stand in texts of label 1 clearly more often than elsewhere. What speaks
-    against the label is left out: long texts would gather much of it."""
+    against the label is left out: long texts would gather much of it.
+
+    Once found, buckets explain the texts that hold them, and the search goes on in the others. So
+    terms are found that mean nothing by themselves, but make up label 1 together with another."""
+    found, open_ = np.zeros(BUCKETS, bool), np.ones(len(label), bool)
+    while found.sum() < TERMS and len(best := _clearest(row, bucket, label, open_)):
+        found[best[:TERMS - int(found.sum())]] = True
+        for part in _chunks(len(bucket)):
+            open_[row[part][found[bucket[part]]]] = False
+        if not label[open_].any():
+            break
+    return np.flatnonzero(found) if found.any() else np.zeros(1, np.int64)
+
+
+def _clearest(row: np.ndarray, bucket: np.ndarray, label: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Buckets that tell label 1 in the texts ``among``, the clearest first."""
     positive, every = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for part in _chunks(len(bucket)):
-        positive += np.bincount(bucket[part], label[row[part]], BUCKETS)
-        every += np.bincount(bucket[part], minlength=BUCKETS)
-    share = label.mean()
+        inside = among[row[part]]
+        positive += np.bincount(bucket[part], label[row[part]] * inside, BUCKETS)
+        every += np.bincount(bucket[part], inside, BUCKETS)
+    share = min(max(label[among].mean(), 1e-9), 1 - 1e-9) if among.any() else 0.5
     rate = positive / np.maximum(every, 1)
 
     def part(count: np.ndarray, seen: np.ndarray, expected: float) -> np.ndarray:
         return count * np.log(np.where(count > 0, seen, expected) / expected)
     ratio = np.where(rate > share, 2 * (part(positive, rate, share) + part(every - positive, 1 - rate, 1 - share)), 0)
     best = np.argsort(-ratio, kind="stable")[:TERMS]
-    best = np.sort(best[ratio[best] >= CLEAR])
-    return best if len(best) else np.zeros(1, np.int64)
+    return best[ratio[best] >= CLEAR]
 
 
 def fit(row: np.ndarray, bucket: np.ndarray, label: np.ndarray) -> FactorisationMachine:
