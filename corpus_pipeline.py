@@ -7,6 +7,8 @@ than the stage at hand.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from crawlscope.llm.byte_bpe import decode, encode, ranks_in
 from crawlscope.llm.jobs import table
 from crawlscope.llm.near_duplicates import near_duplicate_classes
 from crawlscope.llm.personal_data import find_personal_data, masked
-from crawlscope.llm.staging import staged
+from crawlscope.llm.staging import small_batches, staged
 
 TOXIC_FROM = 0.3
 
@@ -44,25 +46,36 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Writes the kind of each piece of personal data in its place."""
-    found = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "spans")
-    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
-    text = masked(F.col("text"), spans)
-    return (docs.join(staged(found, "found-spans"), "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    # The whole row stands in for its id, so that no two rows can be taken for each other.
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("doc"), "text"), "doc")
+    found = found.select("doc", masked(F.col("doc.text"), F.col("spans")).alias("text"))
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return found.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with a digest of the text decoded from them."""
     ranks = ranks_in()
-    return decode(encode(docs, ranks), ranks).select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    decoded = decode(encode(docs, ranks), ranks)
+    return staged(decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256")), "token-ids")
+
+
+def _sparing(stage):
+    """``stage`` with little text at a time in the executors' Python workers."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        with small_batches(spark):
+            return stage(spark, docs, data_dir)
+    return run_stage
 
 
 STAGES = [
-    ("toxicity", without_toxic),
-    ("near duplicates", without_near_duplicates),
-    ("benchmark decontamination", without_benchmark_leaks),
+    ("toxicity", _sparing(without_toxic)),
+    ("near duplicates", _sparing(without_near_duplicates)),
+    ("benchmark decontamination", _sparing(without_benchmark_leaks)),
     ("personal data", without_personal_data),
-    ("byte-level BPE", tokenized),
+    ("byte-level BPE", _sparing(tokenized)),
 ]
 
 
