@@ -25,7 +25,7 @@ from crawlscope.llm.wordhash import text_slices
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
                 r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 # Words encoded in one go, and bytes from which a word is encoded by itself.
-WORDS_AT_ONCE, LONG_WORD = 1 << 19, 256
+WORDS_AT_ONCE, LONG_WORD = 1 << 18, 256
 _NONE = np.iinfo(np.int32).max
 
 

@@ -28,7 +28,7 @@ COMMON_SHINGLES = 1 << 19
 # Documents that must hold a shingle for it to be moved.
 COMMON_FROM = 8
 # Shingles counted at once in a task, which bounds its memory.
-COUNTED_AT_ONCE = 1 << 20
+COUNTED_AT_ONCE = 1 << 19
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Texts are taken in slices of about this many bytes; the arrays of one slice
 # take some 50 bytes of memory for each byte of text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but digits and letters; bytes from 0x80 on belong to words.
