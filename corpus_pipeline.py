@@ -57,8 +57,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with a digest of the text decoded from them."""
     ranks = ranks_in()
-    decoded = decode(encode(docs, ranks), ranks)
-    return staged(decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256")), "token-ids")
+    # Written in between, as each Python step of one job has workers and memory of its own.
+    decoded = decode(staged(encode(docs, ranks), "token-ids"), ranks)
+    return staged(decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256")), "decoded-ids")
 
 
 def _sparing(stage):
