@@ -62,11 +62,20 @@ def materialise_tokenized(spark: SparkSession, data_dir: str, snap: Snapshot = D
     """Tokens of the snapshot's requests on top publishers (one row per token; requests without
     tokens as one row with NULL token fields), as a written table kept apart by date and client.
 
-    Without ``path`` the table is a new folder under the shared checkpoint folder. A table that
-    is complete at ``path`` is read instead of written, so that the matching jobs of all its
-    snapshots can share one: write it once with a snapshot whose date and client are None."""
-    target = path or new_work_path(spark, "tokenized-requests")
-    if not path_exists(spark, f"{target}/_SUCCESS"):
+    Without ``path`` the table is a new folder under the shared checkpoint folder. The folder ``path``
+    holds such tables by what they were written for. One that covers the snapshot and has the same
+    rank ceiling is read; otherwise the snapshot's own is written there. So the matching jobs of all
+    snapshots can share one: write it first with a snapshot whose date and client are None."""
+    folder = path or new_work_path(spark, "tokenized-requests")
+
+    def table_for(date, client) -> str:
+        scope = "root-pages" if snap.root_only else "all-pages"
+        return f"{folder}/top-{top_rank}-{scope}/{date or 'all'}-{client or 'all'}"
+
+    covering = [table_for(date, client) for date in {snap.date, None} for client in {snap.client, None}]
+    target = next((t for t in covering if path_exists(spark, f"{t}/_SUCCESS")), None)
+    if target is None:
+        target = table_for(snap.date, snap.client)
         reqs = select_requests(requests(spark, data_dir), snap)
         rows = tk.tokenized_request_rows(reqs, pages(spark, data_dir), rules(spark, data_dir), snap, top_rank)
         rows.write.mode("append").partitionBy("date", "client").parquet(target)

@@ -130,3 +130,12 @@ def test_report_reads_the_catalog_and_replaces_only_its_snapshot(spark, sf0001,
             c: n for c, n in (("desktop", dict(first)["wellknown_candidates"]), ("mobile", dict(mobile)["wellknown_candidates"])) if n}
     finally:
         spark.sql("DROP DATABASE crawl_report_test CASCADE")
+
+
+def test_a_shared_token_table_answers_for_every_snapshot(spark, sf0001, tmp_path):
+    later = cookiesync.DEFAULT_SNAPSHOT
+    earlier, path = later.with_(date="2024-05-01"), str(tmp_path / "tokens")
+    for snap, rank in ((later, 1000), (earlier, 1000), (later, 50_000), (later.with_(date=None, client=None), 1000), (earlier, 1000)):
+        shared = cookiesync.materialise_tokenized(spark, sf0001, snap, rank, path)
+        alone = cookiesync.materialise_tokenized(spark, sf0001, snap, rank)
+        assert sorted(map(repr, shared.collect())) == sorted(map(repr, alone.collect())), (snap, rank)
