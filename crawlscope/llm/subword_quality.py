@@ -21,7 +21,7 @@ from crawlscope.llm.wordhash import WHITESPACE, mix, split_words, text_slices
 # Labelled rows to learn from at most, drawn by a hash of their id, and rows of the table of
 # vectors. Together they bound what training holds in memory, however long the texts are.
 TRAINING_ROWS, BUCKETS = 4_000, 1 << 14
-SIZE, EPOCHS, BATCH, STEP = 8, 15, 32, 2.0
+SIZE, STEPS, BATCH, STEP = 8, 1_900, 32, 2.0
 
 
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,9 +72,11 @@ def fit(begin: np.ndarray, bucket: np.ndarray, share: np.ndarray, label: np.ndar
     draw = np.random.default_rng(5)
     vectors = draw.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
     weights, bias = np.zeros((SIZE, 2), np.float32), np.zeros(2, np.float32)
-    steps = EPOCHS * -(-len(label) // BATCH)
+    # Few texts are gone through more often, so that any number of them gets as many steps.
+    epochs = -(-STEPS // max(-(-len(label) // BATCH), 1)) if len(label) else 0
+    steps = epochs * -(-len(label) // BATCH)
     done = 0
-    for _ in range(EPOCHS):
+    for _ in range(epochs):
         order = draw.permutation(len(label))
         for texts in (order[k:k + BATCH] for k in range(0, len(order), BATCH)):
             held = np.zeros((len(texts), BUCKETS), np.float32)
