@@ -99,6 +99,28 @@ def test_a_context_may_hold_a_digit(spark):
     assert [got[i] for i in (9, 10, 11)] == [[("context", 7, 17)], [("context", 11, 21)], [("phone", 0, 17)]]
 
 
+def test_keys_are_found_by_the_words_before_them_and_plain_numbers_are_not(spark):
+    # Keys, addresses and numbers are made up for the test.
+    draw = random.Random(9)
+    keys = [f'set token = "{draw.randrange(16 ** 39, 16 ** 40):x}" here' for _ in range(8)] + ['set token = "zq-81-short", here']
+    plain = [f"the total = {draw.randrange(10 ** 7, 10 ** 8)} and the user{i}@mail.test" for i in range(20)] + ["the 1234567890123453 of"]
+    docs = spark.createDataFrame(list(enumerate(keys + plain)), "doc_id long, text string")
+    found = find_personal_data(docs).join(docs, "doc_id").select("doc_id", masked(F.col("text"), F.col("spans")).alias("text"))
+    got = [r.text for r in found.orderBy("doc_id").collect()]
+    assert got[:8] == ['set token = "<CONTEXT>" here'] * 8 and got[8] == 'set token = "<CONTEXT>", here'
+    assert got[9:29] == [t.split("user")[0] + "<EMAIL>" for t in plain[:20]] and got[29] == plain[20]
+
+
+def test_personal_data_of_a_very_long_text(spark):
+    # Made-up addresses, in a text long enough that work by the square of its length would take minutes.
+    text = " ".join(f"é{i}wort a{i}@b.test 10.0.0.{i % 300}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = find_personal_data(docs).join(docs, "doc_id").select("known", masked(F.col("text"), F.col("known")).alias("text")).first()
+    forms = [m.span() for m in re.finditer(r"a\d+@b\.test|10\.0\.0\.(?:[12]?\d?\d)(?!\d)", text) if "@" in m[0] or int(m[0].split(".")[3]) < 256]
+    assert [(s.start, s.end) for s in row.known] == forms
+    assert row.text == re.sub(r"a\d+@b\.test", "<EMAIL>", re.sub(r"10\.0\.0\.(\d+)", lambda m: "<IP>" if int(m[1]) < 256 else m[0], text))
+
+
 def test_quality_statistics_and_verdicts(corpus, docs, odd_docs, no_docs):
     text = dict(corpus)
     for r in judge_quality(docs).collect():
