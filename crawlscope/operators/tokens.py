@@ -96,11 +96,12 @@ def requests_with_publisher(snapshot_requests: DataFrame, rules: SuffixRules) ->
 
 def top_publisher_requests(snapshot_requests: DataFrame, pages: DataFrame, rules: SuffixRules,
                            snap: Snapshot = DEFAULT_SNAPSHOT, top_rank: int = TOP_RANK) -> DataFrame:
-    """Snapshot requests whose publisher has a top-ranked page in the snapshot; each
+    """Snapshot requests whose publisher has a top-ranked page of their own date and client; each
     request row once (a semi-join), repeated input rows stay repeated."""
-    keys = broadcast_if_small(top_publishers(pages, rules, snap, top_rank).select("publisher").distinct())
+    on = ["date", "client", "publisher"]
+    keys = broadcast_if_small(top_publishers(pages, rules, snap, top_rank).select(*on).distinct())
     reqs = requests_with_publisher(snapshot_requests, rules)
-    return reqs.join(keys, "publisher", "left_semi")
+    return reqs.join(keys, on, "left_semi")
 
 
 def tokenized_request_rows(snapshot_requests: DataFrame, pages: DataFrame, rules: SuffixRules,
