@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlscope.operators.domains import SuffixRules
-from crawlscope.sources.crawl import CatalogTables, CrawlTables, read_request_parents
+from crawlscope.sources.crawl import CatalogTables, CrawlTables, read_api_sightings, read_request_parents
 
 
 def tables(data_dir: str | CatalogTables) -> CrawlTables | CatalogTables:
@@ -24,5 +24,9 @@ def request_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_request_parents(spark, f"{data_dir.rstrip('/')}/request_parents.parquet")
 
 
+def api_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_api_sightings(spark, f"{data_dir.rstrip('/')}/api_sightings.parquet")
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables(data_dir).requests(spark)

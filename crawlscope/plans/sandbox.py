@@ -11,11 +11,11 @@ from crawlscope.functions.hints import ACCEPT_CH_PREFIX, canonical_hint, hint_pa
 from crawlscope.functions.metrics import metrics_ok, parse_metrics, usage_map, usage_text, wellknown_flag, \
     RELATED_WEBSITE_SET, ATTESTATIONS
 from crawlscope.functions.urls import host_of_url
-from crawlscope.operators import adoption, clusters, usage as usage_ops, wellknown as wk
+from crawlscope.operators import adoption, bundles, clusters, usage as usage_ops, wellknown as wk
 from crawlscope.operators.domains import registrable_domains_of_hosts, with_registrable_domain
 from crawlscope.operators.joins import broadcast_if_small
 from crawlscope.operators.snapshot import DEFAULT_SNAPSHOT, Snapshot, page_snapshot as select_pages
-from crawlscope.plans.common import pages, requests, rules
+from crawlscope.plans.common import api_sightings, pages, requests, rules
 
 
 def page_snapshot(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -217,3 +217,8 @@ def adoption_changes(spark: SparkSession, data_dir: str, snap: Snapshot = DEFAUL
     def sites(df: DataFrame, site: str, *keep: str) -> DataFrame:
         return df.select("client", "date", F.lower(site).alias("site"), *keep).where("site IS NOT NULL")
     return adoption.adoption_changes(sites(panel, "site"), sites(used, "publisher", "feature"), crawled.select("client", "date"))
+
+
+def feature_bundles(spark: SparkSession, data_dir: str, min_share: float = bundles.MIN_SHARE) -> DataFrame:
+    """Sets of three or more features that third parties call together on a site, from earlier sightings."""
+    return bundles.feature_bundles(api_sightings(spark, data_dir), min_share)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlscope.sources.schemas import PAGES, REQUEST_PARENTS, REQUESTS, SUFFIX_RULES
+from crawlscope.sources.schemas import API_SIGHTINGS, PAGES, REQUEST_PARENTS, REQUESTS, SUFFIX_RULES
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -31,6 +31,10 @@ def read_request_parents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUEST_PARENTS).parquet(path)
 
 
+def read_api_sightings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(API_SIGHTINGS).parquet(path)
+
+
 @dataclass(frozen=True)
 class CrawlTables:
     """Locations of the three input tables, by default ``<dir>/<name>.parquet``."""

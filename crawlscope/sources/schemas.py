@@ -42,6 +42,13 @@ REQUEST_PARENTS = T.StructType([
 ])
 
 # Public-suffix rules: kind 0 exact ("co.uk"), 1 wildcard ("*.ck"), 2 exception ("!www.ck").
+API_SIGHTINGS = T.StructType([
+    T.StructField("sighting_id", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("third_party_domain", T.StringType()),
+    T.StructField("feature", T.StringType()),
+])
+
 SUFFIX_RULES = T.StructType([
     T.StructField("rule", T.StringType()),
     T.StructField("kind", T.IntegerType()),
