@@ -57,14 +57,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a new store to which
-    the whole table is committed as its first batch."""
-    documents = table(spark, data_dir, "documents")
+def counted_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Source, language and number of tokens of each document by the multilingual vocabulary."""
     # The tokenizer looks at texts only, so that source and language travel along in the id.
     keyed = documents.select(F.struct("doc_id", "source", "lang").alias("key"), "text")
-    counts = encode(keyed, ranks_in(tokenizer_dir), "key").select(
+    return encode(keyed, ranks_in(tokenizer_dir), "key").select(
         "key.*", F.lit("byte_bpe_multi_50k").alias("tokenizer"), "n_tokens")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a new store to which
+    the whole table is committed as its first batch."""
+    counts = counted_tokens(table(spark, data_dir, "documents"), tokenizer_dir)
     store = new_work_path(spark, "token-totals")
     commit(changes_between(counts.limit(0), counts), store, "first")
     return totals(spark, store)

@@ -186,3 +186,13 @@ def test_totals_follow_changes_and_each_batch_counts_once(spark):
     assert changes_between(then, then).count() == 0
     with pytest.raises(ValueError):
         commit(first, store, "../b3")
+
+
+def test_totals_without_documents_and_of_repeated_rows(spark):
+    schema = "doc_id long, source string, lang string, tokenizer string, n_tokens long, batch string"
+    rows = spark.createDataFrame([(1, "a", "en", "v1", 10, "x"), (1, "a", "en", "v1", 10, "y"), (None, None, None, "v1", 3, None)], schema)
+    store = new_work_path(spark, "totals")
+    assert commit(changes_between(rows.limit(0), rows.limit(0)), store, "empty") and totals(spark, store).count() == 0
+    assert commit(changes_between(rows.limit(0), rows), store, "all")
+    assert {tuple(r) for r in totals(spark, store).collect()} == {("a", "en", "v1", 2, 20), (None, None, "v1", 1, 3)}
+    assert commit(changes_between(rows, rows.limit(0)), store, "gone") and totals(spark, store).count() == 0
