@@ -33,13 +33,14 @@ def late_crawls(pages: DataFrame, requests: DataFrame, late_days: int = 30) -> D
 
 
 def third_party_requests(snapshot_requests: DataFrame, rules: SuffixRules) -> DataFrame:
-    """Per request domain: distinct requests, pages and publishers it serves."""
-    r = snapshot_requests.select("request_id", "page", request_domain("url").alias("third_party_domain"))
-    r = with_registrable_domain(r.where(F.col("third_party_domain").isNotNull()), host_of_url("page"), rules,
-                                out="publisher")
-    return (r.groupBy("third_party_domain")
-            .agg(F.count_distinct("request_id").alias("requests"),
-                 F.count_distinct("page").alias("pages"),
+    """Per request domain: distinct requests, pages and publishers it serves. Rows with the same
+    request id are copies, so that requests are counted by page and added up, and publishers
+    are looked up once for each page that a domain serves."""
+    r = (snapshot_requests.select("request_id", "page", request_domain("url").alias("third_party_domain"))
+         .where(F.col("third_party_domain").isNotNull())
+         .groupBy("third_party_domain", "page").agg(F.count_distinct("request_id").alias("requests")))
+    return (with_registrable_domain(r, host_of_url("page"), rules, out="publisher").groupBy("third_party_domain")
+            .agg(F.sum("requests").alias("requests"), F.count("page").alias("pages"),
                  F.count_distinct("publisher").alias("publishers")))
 
 
