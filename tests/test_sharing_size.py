@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from crawlscope.operators import cookiesync as cs
+from crawlscope.operators import cookiesync as cs, graph
 from tests.test_jobs import tokenized
 
 
@@ -22,3 +22,43 @@ def test_a_long_domain_list_is_written_once_for_all_its_rows(spark, tmp_path):
     chains = spark.read.parquet(out)
     assert chains.select(F.count("*"), F.min(F.length("third_party_domains")), F.max("distinct_third_party_domains")
                          ).first() == (400, 9000 * 130 - 2, 9000)
+
+
+def made_up_tokens(spark):
+    """Tokens of three publishers, made up for the test: few values and their encoded forms on many domains."""
+    from tests.test_jobs import forms
+
+    rng = random.Random(11)
+    ids = [f"id-{i:06d}xy" for i in range(9)]
+    domains = [f"{x}.test" for x in "abcdefgh"] + ["www.p.test", "shop.q.test", None]
+    rows = []
+    for k in range(70):
+        value = rng.choice(ids)
+        rows.append((k, 1000, rng.choice(["p.test", "q.test", "r.test"]), "u", rng.choice(domains), "cookie",
+                     "n", rng.choice([value, *forms(value)])))
+    return tokenized(spark, rows)
+
+
+def domain_pairs(tokens):
+    return {(r.publisher, r.third_party_domain, r.matched_third_party_domain, r.token_value)
+            for r in cs.cross_domain(cs.token_matches(tokens)).collect()}
+
+
+def test_hops_equal_a_search_over_all_token_pairs(spark):
+    tokens = made_up_tokens(spark)
+    start = {("p.test", "www.p.test"), ("q.test", "shop.q.test")}
+    want, frontier, steps = dict.fromkeys(start, 0), start, 0
+    pairs = domain_pairs(tokens)
+    while frontier:
+        steps += 1
+        frontier = {(p, b) for p, a, b, _ in pairs if (p, a) in frontier} - set(want)
+        want |= dict.fromkeys(frontier, steps)
+    nodes = spark.createDataFrame(sorted(start), "publisher string, node string").withColumn("node", cs.domain_node(F.col("node")))
+    got = cs.domain_hops(graph.hops_from_start(cs.sync_edges(cs.carried_values(tokens)), nodes))
+    assert sorted(map(tuple, got.collect())) == sorted((*k, n) for k, n in want.items())
+    assert max(want.values()) > 1
+
+
+def test_edges_grow_with_tokens_not_with_pairs(spark):
+    tokens = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", "identifier") for k in range(300)])
+    assert cs.sync_edges(cs.carried_values(tokens)).count() == 600
