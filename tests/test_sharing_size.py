@@ -62,3 +62,13 @@ def test_hops_equal_a_search_over_all_token_pairs(spark):
 def test_edges_grow_with_tokens_not_with_pairs(spark):
     tokens = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", "identifier") for k in range(300)])
     assert cs.sync_edges(cs.carried_values(tokens)).count() == 600
+
+
+def test_links_connect_the_same_domains_as_all_pairs(spark):
+    tokens = made_up_tokens(spark)
+    pairs = spark.createDataFrame(sorted({(a, b) for _, a, b, _ in domain_pairs(tokens)}), "src string, dst string")
+    links = cs.domain_links(cs.carried_values(tokens))
+    got = graph.connected_components(links, "domain_a", "domain_b")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, graph.connected_components(pairs).collect()))
+    many = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", "identifier") for k in range(300)])
+    assert cs.domain_links(cs.carried_values(many)).count() == 299
