@@ -72,3 +72,14 @@ def test_links_connect_the_same_domains_as_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, graph.connected_components(pairs).collect()))
     many = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", "identifier") for k in range(300)])
     assert cs.domain_links(cs.carried_values(many)).count() == 299
+
+
+def test_synced_values_equal_those_of_all_token_pairs(spark):
+    tokens = made_up_tokens(spark)
+    pairs = domain_pairs(tokens)
+    got = {(r.publisher, r.third_party_domain, r.token_value)
+           for r in cs.synced_values(cs.carried_values(tokens)).where("synced").collect()}
+    assert got == {(p, a, v) for p, a, _, v in pairs}
+    counts = {r.publisher: (r.synced_values, r.synced_domains)
+              for r in cs.sync_prevalence_by_publisher(cs.synced_values(cs.carried_values(tokens))).collect()}
+    assert counts == {p: (len({x[3] for x in pairs if x[0] == p}), len({x[1] for x in pairs if x[0] == p})) for p in counts}
