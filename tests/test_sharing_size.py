@@ -83,3 +83,18 @@ def test_synced_values_equal_those_of_all_token_pairs(spark):
     counts = {r.publisher: (r.synced_values, r.synced_domains)
               for r in cs.sync_prevalence_by_publisher(cs.synced_values(cs.carried_values(tokens))).collect()}
     assert counts == {p: (len({x[3] for x in pairs if x[0] == p}), len({x[1] for x in pairs if x[0] == p})) for p in counts}
+
+
+def test_partners_of_widely_and_rarely_carried_values(spark):
+    # Made-up tokens: one identifier on 200 domains, its base64 form on another, and one on two domains.
+    value = "identifier-1"
+    from tests.test_jobs import forms
+
+    tokens = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", value) for k in range(200)]
+                       + [(300, 1000, "p.test", "u", "form.test", "cookie", "n", forms(value)[0])]
+                       + [(400 + k, 1000, "q.test", "u", d, "cookie", "n", "identifier-2")
+                          for k, d in enumerate(["d0.test", "other.test", None])])
+    got = {r.third_party_domain: (r.publishers, r.partners)
+           for r in cs.sync_prevalence_by_third_party(cs.synced_values(cs.carried_values(tokens))).collect()}
+    want = {f"d{k}.test": (1, 200) for k in range(200)} | {"form.test": (1, 200), "other.test": (1, 1), "d0.test": (2, 201)}
+    assert got == want
