@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
 from crawlscope.llm import toxicity
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
+from crawlscope.llm.staging import staged, staged_alone
+from crawlscope.session import shared_dir
 
 
 def test_a_pair_of_harmless_words_is_learned(spark):
@@ -48,3 +51,26 @@ def test_personal_data_is_masked_in_every_row(spark):
     assert sorted((r.doc_id or 0, r.text or "", r.n_chars, r.spans) for r in got.where("text IS NOT NULL").collect()) == [
         (0, "write to <EMAIL> now", 20, "x"), (1, "<EMAIL>", 7, "x"), (1, "no data", 7, "x"), (1, "no data", 7, "x"), (3, "", 0, "x")]
     assert got.count() == 6 and corpus_pipeline.without_personal_data(spark, docs.limit(0), "").count() == 0
+
+
+def staged_tables(spark):
+    """Names of the tables in the shared folder, without their random endings."""
+    return sorted(f.rpartition("-")[0] for f in os.listdir(shared_dir(spark).removeprefix("file:")) if f.count("-") != 4)
+
+
+def test_a_search_for_near_duplicates_leaves_only_the_rejected_ids_on_disk(spark):
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words + ["end"])), (3, "other words"), (None, "no id")],
+                                 "doc_id long, text string")
+    before = staged_tables(spark)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(staged_tables(spark)) == sorted([*before, "rejected-ids"])
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+
+
+def test_tables_staged_by_others_stay(spark):
+    before = staged_tables(spark)
+    first = staged(spark.range(3), "first-numbers")
+    outer = staged_alone(lambda: staged_alone(lambda: staged(first, "inner-numbers"), "middle-numbers"), "outer-numbers")
+    assert outer.count() == first.count() == 3
+    assert sorted(staged_tables(spark)) == sorted([*before, "first-numbers", "outer-numbers"])
