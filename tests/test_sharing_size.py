@@ -98,3 +98,9 @@ def test_partners_of_widely_and_rarely_carried_values(spark):
            for r in cs.sync_prevalence_by_third_party(cs.synced_values(cs.carried_values(tokens))).collect()}
     want = {f"d{k}.test": (1, 200) for k in range(200)} | {"form.test": (1, 200), "other.test": (1, 1), "d0.test": (2, 201)}
     assert got == want
+
+
+def test_matches_of_one_value_are_made_in_many_tasks(spark):
+    tokens = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", "identifier") for k in range(2100)])
+    per_task = [r["count"] for r in cs.token_matches(tokens).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2100 ** 2 and max(per_task) < 0.7 * sum(per_task)
