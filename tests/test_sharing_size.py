@@ -104,3 +104,16 @@ def test_matches_of_one_value_are_made_in_many_tasks(spark):
     tokens = tokenized(spark, [(k, 1000, "p.test", "u", f"d{k}.test", "cookie", "n", "identifier") for k in range(2100)])
     per_task = [r["count"] for r in cs.token_matches(tokens).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2100 ** 2 and max(per_task) < 0.7 * sum(per_task)
+
+
+def test_domain_pairs_equal_those_of_all_token_pairs_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    tokens = made_up_tokens(spark)
+    want = {}
+    for p, a, b, value in domain_pairs(tokens):
+        publishers, values = want.setdefault((min(a, b), max(a, b)), (set(), set()))
+        publishers.add(p)
+        values.add(value)
+    monkeypatch.setattr(cs, "COUNTED_PAIRS", 10)
+    got = cs.sync_domain_pairs(tokens)
+    assert sorted(map(tuple, got.collect())) == sorted((*k, len(p), len(v)) for k, (p, v) in want.items())
+    assert got.rdd.getNumPartitions() > 8
