sync_alerts_stream: look up only digests, and group alerts in one shuffle

Symptom: a batch of the alert stream shuffled about eight times the size of its input and ran out of disk.
Evidence: each value was written out in four forms and joined to all received values, itself included; the sites were shuffled once more to find those of the batch, and the result was grouped in two shuffles.
Fix: a value's own rows need no join, base64 forms are decoded in place, and only MD5 and SHA-1 forms are looked up, by a short hash that is then checked. Only earlier batches are searched for the sites of the new one. Both grouping steps share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1384 -> 1095 s, shuffle 8.90 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 3.08 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 807 -> 470 MB; at 6 GB of input CPU 7081 -> 6157 s, shuffle 53.41 -> 27.46 GB, spill 0.45 -> 0.00 GB, read 14.58 -> 18.67 GB, longest task 76 -> 62 s, peak JVM execution memory of a task 2597 -> 537 MB; with hot keys, at 1 GB of input CPU 1317 -> 1358 s, shuffle 8.85 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 3.04 GB, longest task 49 -> 53 s, peak JVM execution memory of a task 706 -> 470 MB.

@@ -15,6 +15,9 @@ ATTRIBUTE_STOPLIST = ["expires", "max-age", "domain"]
 STANDARD_HEADERS = ["cookie", "set-cookie", "host", "user-agent", "accept", "accept-language",
                     "accept-encoding", "referer", "sec-ch-ua", "sec-fetch-site", "content-type",
                     "connection"]
+# What the base64 form of a value looks like, and its MD5 or SHA-1 form.
+BASE64 = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+DIGEST = r"^(?:[0-9a-f]{32}|[0-9a-f]{40})$"
 
 TOKEN_FIELDS = ["token_type", "token_name", "token_value"]
 
@@ -75,6 +78,13 @@ def base64_form(value: Column) -> Column:
     return F.replace(F.base64(F.encode(value, "UTF-8")), F.lit("\r\n"), F.lit(""))
 
 
+def base64_origin(text: Column) -> Column:
+    """The value whose :func:`base64_form` is ``text``; NULL where there is none."""
+    value = F.unbase64(text).cast("string")
+    decoded = F.when(text.rlike(BASE64), F.when(F.is_valid_utf8(value), value))
+    return F.when(base64_form(decoded) == text, decoded)
+
+
 def md5_form(value: Column) -> Column:
     return F.md5(F.encode(value, "UTF-8"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from crawlscope.functions.tokens import base64_form, md5_form, sha1_form
+from crawlscope.functions.tokens import DIGEST, base64_form, base64_origin, md5_form, sha1_form
 from crawlscope.operators.tokens import SENT_CHANNELS, all_tokens
 from crawlscope.session import new_work_path
 
@@ -28,23 +28,37 @@ def received_values(requests: DataFrame, keys: list[str], first: Column | None =
 
 
 def carriers(received: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys..., token_value, as_such, domain, at...)``: for each value that any domain receives, those
-    that receive it ``as_such`` and those that receive another form of it."""
+    """``(keys..., token_value, as_such, domain, at...)``: for each value, the domains that receive it
+    ``as_such`` and those that receive another form of it. A value may come without any row ``as_such``.
+
+    Only digests take a join. A value's own rows are at hand, and a base64 form is decoded where it stands."""
     value = F.col("token_value")
-    forms = F.array(*(F.struct(text.alias("text"), F.lit(as_such).alias("as_such")) for text, as_such in
-                      ((value, True), (base64_form(value), False), (md5_form(value), False), (sha1_form(value), False))))
-    wanted = received.select(*keys, "token_value").distinct().select(*keys, "token_value", F.inline(forms))
-    return wanted.join(received.withColumnRenamed("token_value", "text"), [*keys, "text"]).drop("text")
+    known = received.dropna(subset=[*keys, "token_value"])
+    facts = [c for c in received.columns if c not in (*keys, "token_value")]
+    readings = F.array(F.struct(value.alias("token_value"), F.lit(True).alias("as_such")),
+                       F.struct(base64_origin(value).alias("token_value"), F.lit(False).alias("as_such")))
+    plain = known.select(*keys, F.inline(F.filter(readings, lambda r: r["token_value"].isNotNull())), *facts)
+    # Most values have no digest around, so their digests are looked up by a short hash and compared after that.
+    digests = (md5_form(value), sha1_form(value))
+    wanted = known.select(*keys, "token_value").distinct().select(
+        *keys, "token_value", F.explode(F.array(*map(F.xxhash64, digests))).alias("hash"))
+    present = known.where(value.rlike(DIGEST)).select(*keys, F.xxhash64(value).alias("hash"), value.alias("digest"), *facts)
+    digested = (wanted.join(present, [*keys, "hash"]).where(F.col("digest").isin(*digests))
+                .select(*keys, "token_value", F.lit(False).alias("as_such"), *facts))
+    return plain.unionByName(digested)
 
 
 def sync_alerts(received: DataFrame, keys: list[str]) -> DataFrame:
     """Each value that two domains or more receive under the same ``keys``, with the first two of them
     by ``at`` and then by name, and the time of the second. A column ``batch`` keeps its largest number."""
     batch = [F.max("batch").alias("batch")] if "batch" in received.columns else []
-    by_domain = carriers(received, keys).groupBy(*keys, "token_value", "domain").agg(F.min("at").alias("at"), *batch)
+    # Dealt out by value once, which serves both steps of grouping.
+    by_domain = (carriers(received, keys).repartition(*keys, "token_value").groupBy(*keys, "token_value", "domain")
+                 .agg(F.min("at").alias("at"), F.bool_or("as_such").alias("as_such"), *batch))
     # As many entries as a site has domains at most.
     order = F.sort_array(F.collect_list(F.struct("at", "domain")))
-    return (by_domain.groupBy(*keys, "token_value").agg(order.alias("d"), *batch).where(F.size("d") > 1)
+    return (by_domain.groupBy(*keys, "token_value").agg(order.alias("d"), F.bool_or("as_such").alias("as_such"), *batch)
+            .where((F.size("d") > 1) & F.col("as_such"))
             .select(*keys, "token_value", F.col("d")[0]["domain"].alias("first_domain"), F.col("d")[1]["domain"].alias("second_domain"),
                     F.col("d")[1]["at"].alias("second_at"), *(["batch"] if batch else [])))
 
@@ -55,7 +69,7 @@ def syncs(received: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(F.col("as_such"), F.col("domain")))).alias("plain"),
         F.sort_array(F.collect_set("domain")).alias("every"))
     # Many values go to the same domains of a site; their pairs are listed once.
-    groups = found.where(F.size("every") > 1).select("site", "plain", "every").distinct()
+    groups = found.where((F.size("every") > 1) & (F.size("plain") > 0)).select("site", "plain", "every").distinct()
     pairs = groups.select("site", "every", F.explode("plain").alias("x")).select("site", "x", F.explode("every").alias("y"))
     return pairs.where("x != y").select("site", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 

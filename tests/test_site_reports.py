@@ -149,6 +149,27 @@ def test_alerts_are_the_same_for_any_split_and_a_restart(spark, tmp_path, files)
     assert os.path.isdir(f"{table}/alerts/batch={files - 1}")
 
 
+def test_alerts_with_odd_values_and_missing_times(spark):
+    coded = base64.b64encode(b"identifier01").decode()
+    padded, loose = base64.b64encode(b"identifier2").decode(), "aWRlbnRpZmllcjJ="
+    digest = hashlib.md5("identifié".encode()).hexdigest()
+    data = [("a", "x", "identifier01", 5), ("a", "x", "identifier01", 5), ("a", "y", coded, 3), ("a", "z", coded, None), ("a", "z", coded, 9),
+            ("b", "x", "identifier2", None), ("b", "y", padded, 1), ("b", "z", loose, 0),
+            ("c", "x", "identifié", 2), ("c", "y", digest, 2), ("c", "z", digest.upper(), 1), ("c", "y", base64.b64encode(digest.encode()).decode(), 0),
+            (None, "x", "identifier01", 1), (None, "y", "identifier01", 2), ("d", "x", None, 1), ("d", "y", None, 2),
+            ("d", "x", coded, 1), ("d", "y", digest, 1)]
+    got = syncing.sync_alerts(spark.createDataFrame(data, "site string, domain string, token_value string, at int"), ["site"])
+    # The other form itself reaches two domains in the first case only.
+    assert rows(got) == [("a", coded, "y", "z", 9), ("a", "identifier01", "y", "x", 5), ("b", "identifier2", "x", "y", 1),
+                         ("c", "identifié", "x", "y", 2)]
+
+
+def test_alerts_take_four_shuffles_at_most(spark):
+    data = [("a", "x", "identifier01", 1), ("a", "y", "identifier01", 2)]
+    got = syncing.sync_alerts(spark.createDataFrame(data, "site string, domain string, token_value string, at int"), ["site"])
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+
+
 def test_adoption_changes_compare_sites_measured_on_both_dates(spark):
     day = lambda n: dt.date(2024, n, 1)
     dates = [("desktop", day(4)), ("desktop", day(4)), ("desktop", day(6)), ("mobile", day(6)), ("desktop", day(7))]
