op3_personal_data: search texts for words with digits in a cheaper way

Symptom: the search for personal data took over a thousand CPU seconds a GB, nearly all in reading texts.
Evidence: timed by itself, the pattern for words with digits took 24 s over 51 282 texts, and each text was read by it twice or more; all four known forms together took 7 s.
Fix: that pattern now uses sets that Java tests quickly, and the text between matches is kept from the first split. Numbers are looked for only at digits, and e-mail addresses only in texts with their sign.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1147 -> 318 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 91 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10200 -> 1997 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 227 -> 51 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 514 -> 245 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,14 +20,15 @@ from crawlscope.llm.staging import staged
 # Forms in the order in which spans that start together are listed. Possessive quantifiers and
 # starts at the edge of a run find the same matches as plain patterns, in linear time.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){11,18}+(?![\x20-]?[0-9])"
+IP = r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"(?=[0-9])(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){11,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"
 
-# What may be an identifier: a word with a digit and a letter in it, at least this long.
-WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# What may be an identifier: a word with a digit and a letter in it, at least this long. Java tests \s, and a
+# space behind, several times faster than the same set written as ranges, and no non-space behind.
+WITH_DIGIT = r"(?:^|(?<=\s))[^\s0-9]*+[0-9]\S*+"
 SHORTEST = 6
 # What encloses or follows a word without being a part of it.
 OPENING, CLOSING = "\"'`([{<", "\"'`)]}>.,;:!?"
@@ -40,13 +41,15 @@ SEEDS, TRUST = 5, 0.8
 
 
 def spans_of(text: Column, pattern: str, keep) -> Column:
-    """Matches that satisfy ``keep``, as structs of ``start``, ``end`` (code points, exclusive) and ``value``."""
+    """Matches that satisfy ``keep``, as structs of ``start``, ``end`` (code points, exclusive), ``value`` and
+    ``gap``, the text between the match before and this one."""
     def located(matches: Column, gaps: Column) -> Column:
         ends = running_totals(F.transform(matches, lambda m, i: F.char_length(F.get(gaps, i)) + F.char_length(m)))
         return bind(ends, lambda at: F.filter(F.transform(matches, lambda m, i: F.struct(
-            (F.get(at, i) - F.char_length(m)).alias("start"), F.get(at, i).alias("end"), m.alias("value"))), lambda s: keep(s["value"])))
+            (F.get(at, i) - F.char_length(m)).alias("start"), F.get(at, i).alias("end"), m.alias("value"),
+            F.get(gaps, i).alias("gap"))), lambda s: keep(s["value"])))
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string,gap:string>>")
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda matches: F.when(
         F.size(matches) > 0, bind(F.split(text, pattern, -1), lambda gaps: located(matches, gaps))).otherwise(none))
 
@@ -54,10 +57,10 @@ def spans_of(text: Column, pattern: str, keep) -> Column:
 def mentions_in(text: Column) -> Column:
     """Words of letters and digits, without the punctuation around them, as structs of ``start``, ``end``,
     ``value`` and ``before``, the up to two words in front in lower case."""
-    def described(found: Column, gaps: Column) -> Column:
+    def described(found: Column) -> Column:
         def mention(s: Column, i: Column) -> Column:
             # The word before may be a match itself.
-            ahead = F.concat(F.coalesce(F.get(found, i - 1)["value"], F.lit("")), F.get(gaps, i))
+            ahead = F.concat(F.coalesce(F.get(found, i - 1)["value"], F.lit("")), s["gap"])
             words = F.filter(F.split(F.lower(F.right(ahead, F.lit(80))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
             inner = F.ltrim(s["value"], F.lit(OPENING))
             start = s["end"] - F.char_length(inner)
@@ -66,8 +69,7 @@ def mentions_in(text: Column) -> Column:
                             F.slice(words, F.greatest(F.size(words) - 1, F.lit(1)), 2).alias("before"))
         return F.filter(F.transform(found, mention), lambda m: (F.char_length(m["value"]) >= SHORTEST) & m["value"].rlike(r"\p{L}"))
 
-    return bind(spans_of(text, WITH_DIGIT, lambda v: F.lit(True)),
-                lambda found: bind(F.split(text, WITH_DIGIT, -1), lambda gaps: described(found, gaps)))
+    return bind(spans_of(text, WITH_DIGIT, lambda v: F.lit(True)), described)
 
 
 def digits(value: Column) -> Column:
@@ -96,7 +98,9 @@ def known_forms(text: Column) -> Column:
     }
 
     def named(kind: str) -> Column:
-        return F.transform(spans_of(text, *checks[kind]), lambda s: F.struct(
+        # An e-mail address is slow to look for, and most texts without one have no such sign.
+        searched = F.when(F.contains(text, F.lit("@")), text).otherwise("") if kind == "email" else text
+        return F.transform(spans_of(searched, *checks[kind]), lambda s: F.struct(
             s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
     return F.sort_array(F.concat(*map(named, KINDS)))

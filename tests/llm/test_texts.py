@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crawlscope.llm import toxicity
 from crawlscope.llm.benchmark_leaks import benchmark_leaks
 from crawlscope.llm.byte_bpe import Ranks, decode, encode, ranks_in
-from crawlscope.llm.personal_data import find_personal_data, masked
+from crawlscope.llm.personal_data import CLOSING, OPENING, find_personal_data, masked, mentions_in
 from crawlscope.llm.quality import judge_quality
 from crawlscope.llm.shards import balanced_shards
 from crawlscope.llm.token_rollups import changes_between, commit, totals
@@ -111,6 +111,23 @@ def test_keys_are_found_by_the_words_before_them_and_plain_numbers_are_not(spark
     assert got[9:29] == [t.split("user")[0] + "<EMAIL>" for t in plain[:20]] and got[29] == plain[20]
 
 
+def test_mentions_equal_a_plain_search_and_texts_are_split_once(spark):
+    draw = random.Random(3)
+    parts = [" ", " ", "\t", "\n", "\x0b", "\r", "\x1c", "\x85", "\u00a0", "ab", "Kéy", "字", "\U0001f600", "7", "42", "\u0664", "(", '"', ".", ","]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(400)] + ["", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mentions_in(F.col("text")).alias("m"))
+
+    def plain(text):
+        for word in re.finditer(r"[^\x20\x09-\x0D]+", text):
+            value = word[0].lstrip(OPENING)
+            start, value = word.end() - len(value), value.rstrip(CLOSING)
+            if re.search("[0-9]", word[0]) and len(value) >= 6 and any(c.isalpha() for c in value):
+                yield start, start + len(value), value
+    got = [(r.text, [(m.start, m.end, m.value) for m in r.m or []]) for r in found.collect()]
+    assert got == [(t, list(plain(t or ""))) for t in texts] and sum(len(m) for _, m in got) > 200
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(text") == 1
+
+
 def test_personal_data_of_a_very_long_text(spark):
     # Made-up addresses, in a text long enough that work by the square of its length would take minutes.
     text = " ".join(f"é{i}wort a{i}@b.test 10.0.0.{i % 300}" for i in range(20_000))
