@@ -3,9 +3,10 @@
 import os
 import random
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from crawlscope.operators import cookiesync as cs, graph
+from crawlscope.plans import cookiesync
 from tests.test_jobs import tokenized
 
 
@@ -117,3 +118,22 @@ def test_domain_pairs_equal_those_of_all_token_pairs_in_as_many_tasks_as_they_ne
     got = cs.sync_domain_pairs(tokens)
     assert sorted(map(tuple, got.collect())) == sorted((*k, len(p), len(v)) for k, (p, v) in want.items())
     assert got.rdd.getNumPartitions() > 8
+
+
+def test_token_table_is_written_without_sorting_its_rows(spark, sf0001, tmp_path, monkeypatch):
+    spark.sql(f"CREATE TABLE sorted_or_not (id long, part string) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/t'")
+    insert = "EXPLAIN INSERT INTO sorted_or_not SELECT id, string(id % 3) FROM range(9)"
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plans.append(spark.sql(insert).first()[0])
+        write(writer, *args, **options)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    try:
+        every = cookiesync.DEFAULT_SNAPSHOT.with_(date=None, client=None)
+        table = cookiesync.materialise_tokenized(spark, sf0001, every, path=str(tmp_path / "tokens"))
+        assert table.select("date", "client").distinct().count() > 1
+        assert len(plans) == 1 and "Sort" not in plans[0]
+        assert "Sort" in spark.sql(insert).first()[0]  # the session is as before
+    finally:
+        spark.sql("DROP TABLE sorted_or_not")
